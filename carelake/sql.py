@@ -1,0 +1,21 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each statement lives in its own ``.sql`` file beside the plan module that
+computes the query, named for the query, and reads the raw feed tables as
+views named ``patients``, ``diagnoses``, ``lab_results`` and ``medications``.
+Tests run both and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "plans" / "sql"
+
+
+def reference_sql(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
