@@ -23,8 +23,20 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path`` (any Hadoop file system)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+    except Exception:
+        return True
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of a stored table, or None when nothing is stored there."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.format(fmt).load(path).schema
     except AnalysisException:
