@@ -16,9 +16,10 @@ from carelake.context import RunContext
 from carelake.operators.history import consecutive_changes, version_intervals
 from carelake.operators.identity import connected_components
 from carelake.plans import gold, reports
+from carelake.plans import model as model_plans
 from carelake.plans.bronze import bronze_ingest
 from carelake.plans.layers import SilverTables, silver_from_feeds
-from carelake.plans.pipeline import GOLD_FEATURES_TABLE, GOLD_METRICS_TABLE, run_pipeline
+from carelake.plans.pipeline import GOLD_FEATURES_TABLE, GOLD_METRICS_TABLE, run_pipeline, write_silver
 from carelake.plans.silver import current_messages, lab_fences
 from carelake.schemas import FEEDS, PATIENT_RECORD_COLUMNS
 from carelake.sources.feeds import read_feed, read_feeds
@@ -87,8 +88,12 @@ def bronze_schema_evolution_write(spark: SparkSession, feed_dir: str) -> DataFra
 
 
 def _silver_job(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    result = run_pipeline(spark, feed_dir, _ctx(spark, f"silver-{name}"), layers=("bronze", "silver"))
-    return result.table("silver", name)
+    """Ingest one feed to bronze, build its silver table from the stored
+    bronze table and store it."""
+    ctx = _ctx(spark, f"silver-{name}")
+    bronze_table, _ = bronze_ingest(spark, feed_dir, name, ctx)
+    write_silver(ctx, {name: bronze_table}, tables=(name,))
+    return table_scan(spark, ctx.path("silver", name))
 
 
 def silver_patients(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -387,3 +392,35 @@ def patient_record_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
 def patient_history_scd2(spark: SparkSession, feed_dir: str) -> DataFrame:
     patients = read_feed(spark, feed_dir, "patients")
     return version_intervals(patients, "patient_id", "received_at", PATIENT_RECORD_COLUMNS)
+
+
+# ------------------------------------------------------------------- model
+
+
+def _trained(spark: SparkSession, feed_dir: str, name: str):
+    ctx, _, g = _gold(spark, feed_dir, name)
+    g = ctx.materialize(g, "gold")
+    model = model_plans.train_readmission_model(g, ctx.path("models", "readmission"))
+    return ctx, g, model
+
+
+def readmission_model_train(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Fit the readmission model on training rows, save it, and report its
+    held-out quality."""
+    _, g, model = _trained(spark, feed_dir, "model-train")
+    return model_plans.evaluate(g, model)
+
+
+def readmission_risk_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Score every gold row with the saved model; store the scores."""
+    ctx, g, _ = _trained(spark, feed_dir, "risk-scores")
+    model = model_plans.load_readmission_model(ctx.path("models", "readmission"))
+    path = ctx.path("gold", "readmission_risk_scores")
+    table_overwrite(model_plans.risk_scores(g, model).drop(model_plans.TARGET), path, label=path)
+    return table_scan(spark, path)
+
+
+def readmission_feature_importance(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Predictors ranked by their contribution to the fitted model."""
+    _, _, model = _trained(spark, feed_dir, "feature-importance")
+    return model_plans.feature_importance(model, spark)

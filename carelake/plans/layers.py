@@ -1,37 +1,77 @@
 """The silver tables of a feed folder, built lazily in one plan.
 
-Reports that read silver rows use this instead of a stored copy; the only
-step that is materialised is the identity key numbering, which must be
-pinned before it is reused.
+Reports that read silver rows use this instead of a stored copy.  Each table
+is only planned when first asked for, so a report on diagnoses never pays
+for lab fences or identity keys.  The only steps that are materialised are
+the identity key numbering and the exact lab quartiles, which rely on a
+sorted layout that must be pinned before it is reused.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.context import RunContext
 from carelake.plans import silver
 from carelake.schemas import SILVER_PATIENTS_COLUMNS
-from carelake.sources.feeds import read_feeds
+from carelake.sources.feeds import read_feed
 
 
-@dataclass
 class SilverTables:
-    patients: DataFrame
-    diagnoses: DataFrame
-    lab_results: DataFrame
-    medications: DataFrame
-    identity_keys: DataFrame
+    """Silver tables over raw (or bronze) feed frames, planned on demand."""
+
+    def __init__(
+        self,
+        raw: dict[str, DataFrame] | None,
+        ctx: RunContext,
+        lab_method: str = "exact",
+        with_source_file: bool = False,
+        feed_dir: str | None = None,
+    ):
+        self._raw = dict(raw or {})
+        self._ctx = ctx
+        self._lab_method = lab_method
+        self._extra = ("source_file",) if with_source_file else ()
+        self._feed_dir = feed_dir
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self._raw:
+            if self._feed_dir is None:
+                raise KeyError(name)
+            self._raw[name] = read_feed(self._ctx.spark, self._feed_dir, name)
+        return self._raw[name]
+
+    @cached_property
+    def _patients_and_keys(self) -> tuple[DataFrame, DataFrame]:
+        return silver.silver_patients_with_keys(self.raw("patients"), self._ctx)
+
+    @cached_property
+    def patients(self) -> DataFrame:
+        return self._patients_and_keys[0].select(*SILVER_PATIENTS_COLUMNS, *self._extra)
+
+    @cached_property
+    def identity_keys(self) -> DataFrame:
+        return self._patients_and_keys[1]
+
+    @cached_property
+    def diagnoses(self) -> DataFrame:
+        return silver.silver_diagnoses(self.raw("diagnoses"), self._ctx, self._extra)
+
+    @cached_property
+    def lab_results(self) -> DataFrame:
+        return silver.silver_lab_results(self.raw("lab_results"), self._ctx, self._lab_method, self._extra)
+
+    @cached_property
+    def medications(self) -> DataFrame:
+        return silver.silver_medications(self.raw("medications"), self._ctx, self._extra)
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "patients": self.patients,
-            "diagnoses": self.diagnoses,
-            "lab_results": self.lab_results,
-            "medications": self.medications,
-        }
+        return {name: self.table(name) for name in ("patients", "diagnoses", "lab_results", "medications")}
 
 
 def build_silver(
@@ -41,15 +81,7 @@ def build_silver(
     with_source_file: bool = False,
 ) -> SilverTables:
     """Silver tables from raw (or bronze) feed frames."""
-    extra = ("source_file",) if with_source_file else ()
-    patients_full, keys = silver.silver_patients_with_keys(raw["patients"], ctx)
-    return SilverTables(
-        patients=patients_full.select(*SILVER_PATIENTS_COLUMNS, *extra),
-        diagnoses=silver.silver_diagnoses(raw["diagnoses"], ctx, extra),
-        lab_results=silver.silver_lab_results(raw["lab_results"], ctx, lab_method, extra),
-        medications=silver.silver_medications(raw["medications"], ctx, extra),
-        identity_keys=keys,
-    )
+    return SilverTables(raw, ctx, lab_method, with_source_file)
 
 
 def silver_from_feeds(
@@ -59,4 +91,4 @@ def silver_from_feeds(
     lab_method: str = "exact",
     with_source_file: bool = False,
 ) -> SilverTables:
-    return build_silver(read_feeds(spark, feed_dir), ctx, lab_method, with_source_file)
+    return SilverTables(None, ctx, lab_method, with_source_file, feed_dir=feed_dir)
