@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from carelake.context import RunContext
 from carelake.plans import gold
 from carelake.plans.layers import SilverTables
-from carelake.schemas import FEED_KEYS, FEED_SCHEMAS, FEEDS, GOLD_FEATURE_COLUMNS, struct_of
+from carelake.schemas import FEED_KEYS, FEED_SCHEMAS, FEEDS, GOLD_FEATURE_COLUMNS, column_names
 from carelake.sources.keyed_table import KeyedTable
 
 log = logging.getLogger("carelake")
@@ -36,7 +36,7 @@ VERSION_COL = "_version"
 
 
 def _feed_columns(name: str) -> list[str]:
-    return [f.name for f in struct_of(FEED_SCHEMAS[name]).fields]
+    return column_names(FEED_SCHEMAS[name])
 
 
 def current_table(ctx: RunContext, name: str) -> KeyedTable:

@@ -15,12 +15,12 @@ from carelake.operators.identity import flag_duplicates, identity_keys
 from carelake.operators.latest import latest_per_key
 from carelake.operators.outliers import flag_iqr_outliers, iqr_fences, quartiles
 from carelake.operators.quality import first_failed_rule, flag_rewritten
-from carelake.schemas import FEED_KEYS, FEED_SCHEMAS, SILVER_PATIENTS_COLUMNS, struct_of
+from carelake.schemas import FEED_KEYS, FEED_SCHEMAS, SILVER_PATIENTS_COLUMNS, column_names
 
 
 def _feed_columns(df: DataFrame, name: str) -> DataFrame:
     """Only the delivered feed columns (bronze adds load metadata)."""
-    return df.select(*[f.name for f in struct_of(FEED_SCHEMAS[name]).fields])
+    return df.select(*column_names(FEED_SCHEMAS[name]))
 
 
 def current_messages(df: DataFrame, name: str) -> DataFrame:

@@ -113,3 +113,8 @@ GOLD_PREDICTORS = GOLD_FEATURE_COLUMNS[2:22]
 
 def struct_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
+
+
+def column_names(ddl: str) -> list[str]:
+    """Column names of a flat DDL schema, without needing a Spark session."""
+    return [part.strip().split()[0] for part in ddl.split(",")]

@@ -18,6 +18,8 @@ def csv_scan(spark: SparkSession, path: str, schema: str, timestamp_format: str
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
@@ -30,13 +32,15 @@ def csv_scan(spark: SparkSession, path: str, schema: str, timestamp_format: str
 def csv_sink(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT) -> None:
     """Write a table as CSV files with a header row, replacing the folder.
 
-    Fields holding the separator, quotes or line breaks are quoted; NULL is an
-    empty field and an empty string is ``""``; timestamps keep microseconds
+    Values are written exactly, surrounding spaces included.  Fields holding
+    the separator, quotes or line breaks are quoted; NULL is an empty field and an empty string is ``""``; timestamps keep microseconds
     and zone; doubles are written in their shortest exact form.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", timestamp_format)
         .option("escape", '"')
         .csv(path)
@@ -53,6 +57,8 @@ def read_exported_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("timestampFormat", TIMESTAMP_FORMAT)

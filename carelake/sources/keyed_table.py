@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.latest import latest_per_key
+from carelake.operators.latest import earliest_per_key, latest_per_key
 
 log = logging.getLogger("carelake")
 
@@ -58,13 +58,17 @@ def committed_batches(spark: SparkSession, path: str) -> list[tuple[int, str]]:
 
 
 class KeyedTable:
-    """Newest-wins table keyed by ``keys`` and ordered by ``order_col``."""
+    """Table keyed by ``keys`` keeping, per key, the row with the greatest
+    ``order_col`` (or the smallest, with ``keep="first"``)."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str, keep: str = "last"):
+        if keep not in ("last", "first"):
+            raise ValueError("keep must be 'last' or 'first'")
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
+        self.keep = keep
 
     def versions(self) -> DataFrame | None:
         """Every stored version, with the batch sequence that wrote it."""
@@ -79,6 +83,9 @@ class KeyedTable:
         if versions is None:
             return None
         cols = [c for c in versions.columns if c != SEQ_COL]
+        if self.keep == "first":
+            ordered = versions.withColumn("_order", F.struct(F.col(self.order_col), F.col(SEQ_COL)))
+            return earliest_per_key(ordered.drop(SEQ_COL), self.keys, "_order").select(*cols)
         ordered = versions.withColumn("_order", F.struct(F.col(self.order_col), F.col(SEQ_COL)))
         latest = latest_per_key(ordered.drop(SEQ_COL), self.keys, "_order")
         return latest.select(*cols)
@@ -88,18 +95,25 @@ class KeyedTable:
         return (batches[-1][0] + 1) if batches else 1
 
     def merge(self, batch: DataFrame) -> dict:
-        """Append the batch rows that are newer than the stored version of
-        their key; return inserted and updated counts."""
-        incoming = latest_per_key(batch, self.keys, self.order_col)
+        """Append the batch rows that win over the stored version of their
+        key (newer, or older with ``keep="first"``); return inserted and
+        updated counts."""
+        pick = earliest_per_key if self.keep == "first" else latest_per_key
+        incoming = pick(batch, self.keys, self.order_col)
         stored = self.current()
         if stored is None:
             changes = incoming.withColumn("_is_new", F.lit(True))
         else:
             stamps = stored.select(*self.keys, F.col(self.order_col).alias("_stored_at"))
             joined = incoming.join(stamps, self.keys, "left")
-            changes = joined.filter(
-                F.col("_stored_at").isNull() | (F.col(self.order_col) > F.col("_stored_at"))
-            ).withColumn("_is_new", F.col("_stored_at").isNull()).drop("_stored_at")
+            wins = (
+                F.col(self.order_col) < F.col("_stored_at")
+                if self.keep == "first"
+                else F.col(self.order_col) > F.col("_stored_at")
+            )
+            changes = joined.filter(F.col("_stored_at").isNull() | wins).withColumn(
+                "_is_new", F.col("_stored_at").isNull()
+            ).drop("_stored_at")
         seq = self.next_seq()
         obs = Observation(f"merge-{seq}")
         observed = changes.observe(
