@@ -1,4 +1,24 @@
-"""Latest message per record key."""
+"""Latest (or earliest) message per record key.
+
+Three steps keep this skew-safe and prunable:
+
+1. a narrow aggregate finds each key's winning ``order_col`` value; it
+   combines map-side, so a key holding a large share of all rows collapses
+   to one row per task before the shuffle;
+2. a semi-join on the key and that value keeps the winning rows (adaptive
+   execution broadcasts the winners when small and splits skewed keys
+   otherwise).  Columns that later steps never read are pruned from the
+   scan, because no expression packs all of them together;
+3. rows tied on the key and ``order_col`` are reduced to one with
+   ``dropDuplicates`` on the key, which reuses the join's partitioning.
+   This is right when tied rows are copies of one another.
+
+With ``tie_break="columns"`` ties are instead broken by the remaining
+columns (greatest wins, NULL lowest) through one aggregate of
+``max(struct(order_col, *rest))``: fully deterministic, still combined
+map-side, but every column is read.  Use it for feeds whose repeated keys
+may carry different content at the same arrival time.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +28,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "received_at") -> DataFrame:
-    """Keep, per key, the row with the greatest ``order_col``.
-
-    Written as one aggregate of ``max(struct(order_col, *rest))`` rather than
-    a ``row_number`` window: the aggregate combines map-side, so a key that
-    holds a large share of all rows collapses to one row per task before the
-    shuffle instead of landing whole in one sort.  Ties on ``order_col`` are
-    broken by the remaining columns, so the choice is deterministic and every
-    branch of a plan that recomputes it picks the same row.
-    """
-    keys = list(keys)
+def _pick_by_columns(df: DataFrame, keys: list[str], order_col: str, newest: bool) -> DataFrame:
     rest = [c for c in df.columns if c not in keys and c != order_col]
     packed = F.struct(F.col(order_col).alias(order_col), *[F.col(c).alias(c) for c in rest])
+    best = F.max(packed) if newest else F.min(packed)
     return (
         df.groupBy(*keys)
-        .agg(F.max(packed).alias("_latest"))
-        .select(*[F.col(k) for k in keys], *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *rest]])
+        .agg(best.alias("_best"))
+        .select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in [order_col, *rest]])
         .select(*df.columns)
     )
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "received_at") -> DataFrame:
-    """Keep, per key, the row with the smallest ``order_col`` (deterministic ties)."""
+def _pick(df: DataFrame, keys: Sequence[str], order_col: str, newest: bool, tie_break: str = "any") -> DataFrame:
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col).alias(order_col), *[F.col(c).alias(c) for c in rest])
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(packed).alias("_first"))
-        .select(*[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in [order_col, *rest]])
-        .select(*df.columns)
-    )
+    if tie_break == "columns":
+        return _pick_by_columns(df, keys, order_col, newest)
+    if tie_break != "any":
+        raise ValueError("tie_break must be 'any' or 'columns'")
+    best = F.max(order_col) if newest else F.min(order_col)
+    winners = df.groupBy(*keys).agg(best.alias("_w"))
+    renamed = winners.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_w")
+    cond = F.col(order_col).eqNullSafe(F.col("_w"))
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    return df.join(renamed, cond, "left_semi").dropDuplicates(keys)
+
+
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order_col: str = "received_at", tie_break: str = "any"
+) -> DataFrame:
+    """Keep, per key, one row with the greatest ``order_col``."""
+    return _pick(df, keys, order_col, True, tie_break)
+
+
+def earliest_per_key(
+    df: DataFrame, keys: Sequence[str], order_col: str = "received_at", tie_break: str = "any"
+) -> DataFrame:
+    """Keep, per key, one row with the smallest ``order_col``."""
+    return _pick(df, keys, order_col, False, tie_break)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from carelake.context import RunContext
 from carelake.plans import gold
 from carelake.plans.layers import SilverTables
+from carelake.plans.silver import COPY_FEEDS
 from carelake.schemas import FEED_KEYS, FEED_SCHEMAS, FEEDS, GOLD_FEATURE_COLUMNS, column_names
 from carelake.sources.keyed_table import KeyedTable
 
@@ -41,7 +42,8 @@ def _feed_columns(name: str) -> list[str]:
 
 def current_table(ctx: RunContext, name: str) -> KeyedTable:
     """Keyed current table of one feed under the run folder."""
-    return KeyedTable(ctx.spark, ctx.path("current", name), [FEED_KEYS[name]], "received_at")
+    tie_break = "any" if name in COPY_FEEDS else "columns"
+    return KeyedTable(ctx.spark, ctx.path("current", name), [FEED_KEYS[name]], "received_at", tie_break=tie_break)
 
 
 def merge_batches(table: KeyedTable, batches: Iterable[DataFrame]) -> list[dict]:

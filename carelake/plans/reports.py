@@ -19,7 +19,7 @@ from carelake.operators.latest import latest_per_key
 from carelake.operators.outliers import approx_percentiles, iqr_fences, outside_fences
 from carelake.operators.profiling import column_profile, describe_numeric, metric_rows
 from carelake.plans.gold import CONDITION_FLAG_NAMES, DRUG_FLAG_NAMES
-from carelake.plans.silver import lab_issue
+from carelake.plans.silver import current_messages, lab_issue
 from carelake.schemas import FEED_KEYS, GOLD_FEATURE_COLUMNS
 
 FLAG_FEATURES = (*CONDITION_FLAG_NAMES, *DRUG_FLAG_NAMES)
@@ -411,7 +411,7 @@ def dataset_summary(raw: dict[str, DataFrame]) -> DataFrame:
     rows per patient record, as (metric, value) rows."""
     patients = raw["patients"]
     ids = patients.select("patient_id").distinct()
-    latest = latest_per_key(patients.select("patient_id", "readmitted_30_days", "length_of_stay", "received_at"), ["patient_id"])
+    latest = current_messages(patients, "patients")
     p = latest.agg(
         F.count(F.lit(1)).alias("patient_records"),
         pct(F.count_if(F.col("readmitted_30_days") == 1), F.count("readmitted_30_days")).alias("readmission_rate_pct"),

@@ -23,9 +23,15 @@ def _feed_columns(df: DataFrame, name: str) -> DataFrame:
     return df.select(*column_names(FEED_SCHEMAS[name]))
 
 
+# Feeds whose repeated ids are promised to be identical copies; for the
+# others, ties on arrival time are broken by the message content.
+COPY_FEEDS = ("diagnoses", "lab_results", "medications")
+
+
 def current_messages(df: DataFrame, name: str) -> DataFrame:
     """One row per record id: the message with the latest ``received_at``."""
-    return latest_per_key(_feed_columns(df, name), [FEED_KEYS[name]], "received_at")
+    tie_break = "any" if name in COPY_FEEDS else "columns"
+    return latest_per_key(_feed_columns(df, name), [FEED_KEYS[name]], "received_at", tie_break)
 
 
 def patient_rules() -> list[tuple[str, object]]:
@@ -66,15 +72,18 @@ def parsed_patients(bronze: DataFrame) -> DataFrame:
 def silver_patients_with_keys(bronze: DataFrame, ctx: RunContext) -> tuple[DataFrame, DataFrame]:
     """Silver patients plus the identity key table it was numbered from.
 
-    The key table (one row per fingerprint) is materialised once; the join
-    back to the records is an equi-join that adaptive execution broadcasts
-    when the key table is small and splits for skewed fingerprints otherwise.
-    The duplicate flag comes from the key table's lowest id, so no window
-    over a fingerprint group is needed.
+    The record-to-fingerprint map is materialised once, so the key table and
+    the records it is joined back to agree even where two messages of a
+    record tie on arrival time.  The join back is on the record id, which is
+    unique, so a fingerprint shared by a large share of all records cannot
+    skew it.  The duplicate flag comes from the key table's lowest id, so no
+    window over a fingerprint group is needed.
     """
     parsed = parsed_patients(bronze)
-    keys = identity_keys(parsed, "fingerprint", "original_patient_id", ctx.materialize)
-    joined = parsed.join(keys, "fingerprint")
+    prints = ctx.materialize(parsed.select("original_patient_id", "fingerprint"), "fingerprints")
+    keys = identity_keys(prints, "fingerprint", "original_patient_id", ctx.materialize)
+    keyed = prints.join(keys, "fingerprint")
+    joined = parsed.drop("fingerprint").join(keyed, "original_patient_id")
     joined = flag_duplicates(joined, "original_patient_id", "first_patient_id")
     silver = joined.withColumn("processed_date", ctx.run_time_col())
     return silver, keys

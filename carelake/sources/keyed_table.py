@@ -59,11 +59,22 @@ def committed_batches(spark: SparkSession, path: str) -> list[tuple[int, str]]:
 
 class KeyedTable:
     """Table keyed by ``keys`` keeping, per key, the row with the greatest
-    ``order_col`` (or the smallest, with ``keep="first"``)."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str, keep: str = "last"):
+    ``order_col`` (or the smallest, with ``keep="first"``).  ``tie_break``
+    decides between different rows of one batch tied on ``order_col`` (see
+    ``latest_per_key``)."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order_col: str,
+        keep: str = "last",
+        tie_break: str = "any",
+    ):
         if keep not in ("last", "first"):
             raise ValueError("keep must be 'last' or 'first'")
+        self.tie_break = tie_break
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -99,7 +110,7 @@ class KeyedTable:
         key (newer, or older with ``keep="first"``); return inserted and
         updated counts."""
         pick = earliest_per_key if self.keep == "first" else latest_per_key
-        incoming = pick(batch, self.keys, self.order_col)
+        incoming = pick(batch, self.keys, self.order_col, self.tie_break)
         stored = self.current()
         if stored is None:
             changes = incoming.withColumn("_is_new", F.lit(True))

@@ -28,7 +28,7 @@ def run_patient_upsert(
 ) -> StreamingQuery:
     """Upsert each micro-batch of patient messages by patient_id; the newest
     message wins and older late ones change nothing."""
-    table = KeyedTable(spark, table_path, ["patient_id"], "received_at")
+    table = KeyedTable(spark, table_path, ["patient_id"], "received_at", tie_break="columns")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.select(*PATIENT_COLUMNS))
