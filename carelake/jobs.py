@@ -424,3 +424,8 @@ def readmission_feature_importance(spark: SparkSession, feed_dir: str) -> DataFr
     """Predictors ranked by their contribution to the fitted model."""
     _, _, model = _trained(spark, feed_dir, "feature-importance")
     return model_plans.feature_importance(model, spark)
+
+
+def lab_test_name_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Raw lab test spellings per normalised name over the current lab rows."""
+    return reports.lab_test_name_variants(_current(spark, feed_dir, "lab_results"))

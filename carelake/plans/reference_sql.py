@@ -552,6 +552,11 @@ RAW_ROW_DEDUP_SQL = "\nUNION ALL\n".join(
 APPROX_LAB_QUARTILES_EXACT_SQL = "WITH " + _LATEST_LABS + "," + _LAB_FENCES + """
 SELECT test_name, n_values, q1, q3 FROM lab_quartiles"""
 
+LAB_TEST_NAME_VARIANTS_SQL = "WITH " + _LATEST_LABS + """
+SELECT upper(trim(test_name)) AS normalized_name, test_name, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(CASE WHEN test_name IN ('Hemoglobin', 'Glucose', 'WBC', 'Creatinine', 'BUN') THEN 1 ELSE 0 END AS INTEGER) AS feeds_gold_mean
+FROM latest_labs GROUP BY 1, 2"""
+
 QUERIES: dict[str, str] = {
     "silver_diagnoses": SILVER_DIAGNOSES_SQL,
     "silver_lab_results": SILVER_LAB_RESULTS_SQL,
@@ -592,4 +597,5 @@ QUERIES: dict[str, str] = {
     "top_patients_by_lab_volume": TOP_PATIENTS_BY_LAB_VOLUME_SQL,
     "dataset_summary": DATASET_SUMMARY_SQL,
     "raw_row_dedup": RAW_ROW_DEDUP_SQL,
+    "lab_test_name_variants": LAB_TEST_NAME_VARIANTS_SQL,
 }

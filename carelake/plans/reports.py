@@ -545,3 +545,15 @@ def lab_test_fences(labs: DataFrame, quartile_table: DataFrame) -> DataFrame:
         "upper_fence",
         F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"),
     )
+
+
+def lab_test_name_variants(labs: DataFrame) -> DataFrame:
+    """Raw test-name spellings grouped by their trimmed, upper-cased form,
+    with row counts and whether the spelling is one of the exact names the
+    gold means use; shows readings that the exact-name means leave out."""
+    exact = [name for _, name in rules.LAB_MEANS]
+    return (
+        labs.groupBy(F.upper(F.trim(F.col("test_name"))).alias("normalized_name"), F.col("test_name"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("feeds_gold_mean", F.when(F.col("test_name").isin(exact), 1).otherwise(0).cast("int"))
+    )
