@@ -43,7 +43,7 @@ def readmission_pipeline(seed: int = 7) -> Pipeline:
     encoder = OneHotEncoder(inputCols=["_gender_idx"], outputCols=["_gender_vec"], handleInvalid="keep", dropLast=False)
     assembler = VectorAssembler(inputCols=[*NUMERIC, "_gender_vec"], outputCol="_features", handleInvalid="keep")
     gbt = GBTClassifier(
-        featuresCol="_features", labelCol="_label", maxIter=40, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=seed
+        featuresCol="_features", labelCol="_label", maxIter=20, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=seed
     )
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
