@@ -107,18 +107,18 @@ def connected_components(
     edges: DataFrame,
     id_col: str,
     materialize: Materialize,
-    max_iterations: int = 100,
 ) -> DataFrame:
     """Label each vertex with the lowest id of its connected component.
 
     Min-label propagation over an undirected edge list (``src``, ``dst``);
     every round is a join and an aggregate, materialised to cut lineage, and
-    the loop ends when no label changes.
+    the loop ends when no label changes.  Labels only decrease, so it ends
+    after at most as many rounds as the longest shortest path in a component.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "edges")
     labels = materialize(vertices.select(F.col(id_col).alias("v")).distinct().withColumn("label", F.col("v")), "labels")
-    for _ in range(max_iterations):
+    while True:
         proposals = (
             both.join(labels.withColumnRenamed("v", "src"), "src")
             .groupBy(F.col("dst").alias("v"))
