@@ -40,14 +40,24 @@ def code_set(col: str, out: str) -> Column:
     return F.sort_array(F.collect_set(F.col(col))).alias(out)
 
 
+EXACT_MEAN_TYPE = "decimal(38,10)"
+
+
 def conditional_means(
-    category: str, value: str, outputs: Sequence[tuple[str, str]], scale: int | None = 2
+    category: str, value: str, outputs: Sequence[tuple[str, str]], scale: int | None = 2, exact: bool = True
 ) -> list[Column]:
-    """One mean of ``value`` per listed category (exact, case-sensitive)."""
+    """One mean of ``value`` per listed category (exact, case-sensitive).
+
+    With ``exact`` the mean is taken over the values as decimals with ten
+    fractional digits, so the half-up rounding that follows does not depend
+    on the order in which partial sums were combined.
+    """
     cols = []
     for name, cat in outputs:
-        mean = F.avg(F.when(F.col(category) == F.lit(cat), F.col(value)))
-        cols.append((round_half_up(mean, scale) if scale is not None else mean).alias(name))
+        v = F.col(value).try_cast(EXACT_MEAN_TYPE) if exact else F.col(value)
+        mean = F.avg(F.when(F.col(category) == F.lit(cat), v))
+        out = round_half_up(mean, scale) if scale is not None else mean
+        cols.append(out.cast("double").alias(name))
     return cols
 
 

@@ -144,6 +144,13 @@ silver_medications AS (
 
 _SILVER_ALL = "WITH " + ",".join([_SILVER_PATIENTS, _SILVER_DIAGNOSES, _SILVER_LABS, _SILVER_MEDICATIONS])
 
+def _exact_mean(test: str) -> str:
+    """Half-up rounded mean over ten-digit decimals, in integer arithmetic."""
+    units = f"sum(CAST(CAST(CASE WHEN test_name = '{test}' THEN test_value END AS DECIMAL(38,10)) * 10000000000 AS HUGEINT))"
+    n = f"count(CASE WHEN test_name = '{test}' THEN test_value END)"
+    return f"CASE WHEN {n} > 0 THEN CAST(((2 * {units} + {n} * 100000000) // (2 * {n} * 100000000)) AS DOUBLE) / 100 END"
+
+
 _FEATURES = """,
 dx_features AS (
   SELECT patient_id, CAST(count(*) AS BIGINT) AS num_diagnoses,
@@ -157,11 +164,11 @@ dx_features AS (
 ),
 lab_features AS (
   SELECT patient_id, CAST(count(*) AS BIGINT) AS num_lab_tests,
-    round(avg(CASE WHEN test_name = 'Hemoglobin' THEN test_value END), 2) AS avg_hemoglobin,
-    round(avg(CASE WHEN test_name = 'Glucose' THEN test_value END), 2) AS avg_glucose,
-    round(avg(CASE WHEN test_name = 'WBC' THEN test_value END), 2) AS avg_wbc,
-    round(avg(CASE WHEN test_name = 'Creatinine' THEN test_value END), 2) AS avg_creatinine,
-    round(avg(CASE WHEN test_name = 'BUN' THEN test_value END), 2) AS avg_bun
+    """ + _exact_mean("Hemoglobin") + """ AS avg_hemoglobin,
+    """ + _exact_mean("Glucose") + """ AS avg_glucose,
+    """ + _exact_mean("WBC") + """ AS avg_wbc,
+    """ + _exact_mean("Creatinine") + """ AS avg_creatinine,
+    """ + _exact_mean("BUN") + """ AS avg_bun
   FROM silver_labs WHERE data_quality_issue IS NULL AND is_outlier = 0 GROUP BY patient_id
 ),
 med_features AS (

@@ -13,11 +13,9 @@ from tests.conftest import feed_dir
 DATASETS = ("sf0.01", "odd")
 
 # Queries holding means rounded to 2 decimals: a mean on a rounding midpoint
-# up to float error may round either way.
+# up to float error may round either way.  Lab means are exact decimals, so
+# only the means of whole-number stays are listed.
 ROUNDED_MEANS = {
-    "lab_features",
-    "gold_readmission_features",
-    "gold_unique_patient_features",
     "admissions_by_month",
     "length_of_stay_by_primary_condition",
 }
