@@ -564,6 +564,37 @@ SELECT upper(trim(test_name)) AS normalized_name, test_name, CAST(count(*) AS BI
   CAST(CASE WHEN test_name IN ('Hemoglobin', 'Glucose', 'WBC', 'Creatinine', 'BUN') THEN 1 ELSE 0 END AS INTEGER) AS feeds_gold_mean
 FROM latest_labs GROUP BY 1, 2"""
 
+PATIENT_RECORD_CORRECTIONS_SQL = """
+WITH msgs AS (SELECT DISTINCT * FROM patients),
+seq AS (
+  SELECT patient_id, lag(received_at) OVER w AS old_received_at, received_at AS new_received_at,
+    lag(CAST(first_name AS VARCHAR)) OVER w AS old_first_name, CAST(first_name AS VARCHAR) AS new_first_name,
+    lag(CAST(last_name AS VARCHAR)) OVER w AS old_last_name, CAST(last_name AS VARCHAR) AS new_last_name,
+    lag(CAST(date_of_birth AS VARCHAR)) OVER w AS old_date_of_birth, CAST(date_of_birth AS VARCHAR) AS new_date_of_birth,
+    lag(CAST(age AS VARCHAR)) OVER w AS old_age, CAST(age AS VARCHAR) AS new_age,
+    lag(CAST(gender AS VARCHAR)) OVER w AS old_gender, CAST(gender AS VARCHAR) AS new_gender,
+    lag(CAST(admission_date AS VARCHAR)) OVER w AS old_admission_date, CAST(admission_date AS VARCHAR) AS new_admission_date,
+    lag(CAST(discharge_date AS VARCHAR)) OVER w AS old_discharge_date, CAST(discharge_date AS VARCHAR) AS new_discharge_date,
+    lag(CAST(length_of_stay AS VARCHAR)) OVER w AS old_length_of_stay, CAST(length_of_stay AS VARCHAR) AS new_length_of_stay,
+    lag(CAST(readmitted_30_days AS VARCHAR)) OVER w AS old_readmitted_30_days, CAST(readmitted_30_days AS VARCHAR) AS new_readmitted_30_days,
+    row_number() OVER w AS rn
+  FROM msgs WINDOW w AS (PARTITION BY patient_id ORDER BY received_at, first_name NULLS FIRST, last_name NULLS FIRST, date_of_birth NULLS FIRST, age NULLS FIRST, gender NULLS FIRST, admission_date NULLS FIRST, discharge_date NULLS FIRST, length_of_stay NULLS FIRST, readmitted_30_days NULLS FIRST, source_file NULLS FIRST)
+),
+pairs AS (SELECT * FROM seq WHERE rn > 1),
+diffs AS (
+  SELECT patient_id, 'first_name' AS column_name, old_received_at, new_received_at, old_first_name AS old_value, new_first_name AS new_value FROM pairs WHERE old_first_name IS DISTINCT FROM new_first_name
+  UNION ALL SELECT patient_id, 'last_name' AS column_name, old_received_at, new_received_at, old_last_name AS old_value, new_last_name AS new_value FROM pairs WHERE old_last_name IS DISTINCT FROM new_last_name
+  UNION ALL SELECT patient_id, 'date_of_birth' AS column_name, old_received_at, new_received_at, old_date_of_birth AS old_value, new_date_of_birth AS new_value FROM pairs WHERE old_date_of_birth IS DISTINCT FROM new_date_of_birth
+  UNION ALL SELECT patient_id, 'age' AS column_name, old_received_at, new_received_at, old_age AS old_value, new_age AS new_value FROM pairs WHERE old_age IS DISTINCT FROM new_age
+  UNION ALL SELECT patient_id, 'gender' AS column_name, old_received_at, new_received_at, old_gender AS old_value, new_gender AS new_value FROM pairs WHERE old_gender IS DISTINCT FROM new_gender
+  UNION ALL SELECT patient_id, 'admission_date' AS column_name, old_received_at, new_received_at, old_admission_date AS old_value, new_admission_date AS new_value FROM pairs WHERE old_admission_date IS DISTINCT FROM new_admission_date
+  UNION ALL SELECT patient_id, 'discharge_date' AS column_name, old_received_at, new_received_at, old_discharge_date AS old_value, new_discharge_date AS new_value FROM pairs WHERE old_discharge_date IS DISTINCT FROM new_discharge_date
+  UNION ALL SELECT patient_id, 'length_of_stay' AS column_name, old_received_at, new_received_at, old_length_of_stay AS old_value, new_length_of_stay AS new_value FROM pairs WHERE old_length_of_stay IS DISTINCT FROM new_length_of_stay
+  UNION ALL SELECT patient_id, 'readmitted_30_days' AS column_name, old_received_at, new_received_at, old_readmitted_30_days AS old_value, new_readmitted_30_days AS new_value FROM pairs WHERE old_readmitted_30_days IS DISTINCT FROM new_readmitted_30_days
+)
+SELECT *, CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'cleared' ELSE 'changed' END AS change_kind
+FROM diffs"""
+
 QUERIES: dict[str, str] = {
     "silver_diagnoses": SILVER_DIAGNOSES_SQL,
     "silver_lab_results": SILVER_LAB_RESULTS_SQL,
@@ -605,4 +636,5 @@ QUERIES: dict[str, str] = {
     "dataset_summary": DATASET_SUMMARY_SQL,
     "raw_row_dedup": RAW_ROW_DEDUP_SQL,
     "lab_test_name_variants": LAB_TEST_NAME_VARIANTS_SQL,
+    "patient_record_corrections": PATIENT_RECORD_CORRECTIONS_SQL,
 }
