@@ -19,6 +19,7 @@ gold keyed table; untouched rows are never rewritten.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ from carelake.plans import gold
 from carelake.plans.layers import SilverTables
 from carelake.plans.silver import COPY_FEEDS
 from carelake.schemas import FEED_KEYS, FEED_SCHEMAS, FEEDS, GOLD_FEATURE_COLUMNS, column_names
-from carelake.sources.keyed_table import KeyedTable
+from carelake.sources.keyed_table import KeyedTable, committed_batches
 
 log = logging.getLogger("carelake")
 
@@ -60,8 +61,6 @@ class IncrementalGold:
         self.feeds = {name: current_table(ctx, name) for name in FEEDS}
         self.gold = KeyedTable(ctx.spark, ctx.path("gold", "patient_readmission_features"), ["original_patient_id"], VERSION_COL)
         self.version = 0
-        self._previous_keys: DataFrame | None = None
-        self._previous_flags: DataFrame | None = None
 
     def _silver(self) -> SilverTables:
         raw = {}
@@ -83,12 +82,24 @@ class IncrementalGold:
             self.ctx,
         )
 
+    def _snapshot(self, name: str, before: int) -> DataFrame | None:
+        """The newest committed snapshot written by a batch before ``before``."""
+        found = [(seq, path) for seq, path in committed_batches(self.ctx.spark, self.ctx.path("state", name)) if seq < before]
+        return self.ctx.spark.read.parquet(found[-1][1]) if found else None
+
+    def _write_snapshot(self, name: str, version: int, df: DataFrame) -> DataFrame:
+        path = self.ctx.path("state", name, f"seq={version:010d}-{uuid.uuid4().hex[:8]}")
+        df.write.mode("errorifexists").parquet(path)
+        return self.ctx.spark.read.parquet(path)
+
     def apply(self, batch: Mapping[str, DataFrame]) -> dict:
         """Merge one batch of feed rows and refresh the gold rows it touches.
 
-        After a restart the key and flag snapshots of the previous batch are
-        gone, so the first batch recomputes every row and appends only those
-        that differ from the stored gold table.
+        The identity keys and lab outlier flags after each batch are stored
+        as snapshots beside the gold table, so a restarted refresh compares
+        with the last completed batch.  Without a snapshot (the first batch
+        after the initial build was lost) every row is recomputed and only
+        rows that differ from the stored gold table are appended.
         """
         self.version = self.gold.next_seq()
         touched = []
@@ -111,19 +122,19 @@ class IncrementalGold:
                     )
             self.feeds[name].merge(rows)
 
-        restarted = self._previous_keys is None
+        previous_keys = self._snapshot("keys", self.version)
+        previous_flags = self._snapshot("flags", self.version)
+        restarted = previous_keys is None or previous_flags is None
         s = self._silver()
-        keys = self.ctx.materialize(
-            s.patients.select("original_patient_id", "patient_key", "is_duplicate"), f"keys-v{self.version}"
+        keys = self._write_snapshot(
+            "keys", self.version, s.patients.select("original_patient_id", "patient_key", "is_duplicate")
         )
-        flags = self.ctx.materialize(s.lab_results.select("lab_id", "patient_id", "is_outlier"), f"flags-v{self.version}")
-        if self._previous_keys is not None:
-            moved = keys.join(self._previous_keys, ["original_patient_id", "patient_key", "is_duplicate"], "left_anti")
+        flags = self._write_snapshot("flags", self.version, s.lab_results.select("lab_id", "patient_id", "is_outlier"))
+        if not restarted:
+            moved = keys.join(previous_keys, ["original_patient_id", "patient_key", "is_duplicate"], "left_anti")
             touched.append(moved.select("original_patient_id"))
-        if self._previous_flags is not None:
-            flipped = flags.join(self._previous_flags, ["lab_id", "patient_id", "is_outlier"], "left_anti")
+            flipped = flags.join(previous_flags, ["lab_id", "patient_id", "is_outlier"], "left_anti")
             touched.append(flipped.select(F.col("patient_id").alias("original_patient_id")))
-        self._previous_keys, self._previous_flags = keys, flags
 
         stored = self.gold.current()
         if stored is None:
