@@ -392,9 +392,11 @@ def date_format_audit(raw: dict[str, DataFrame]) -> DataFrame:
 
 def top_patients_by_lab_volume(labs_raw: DataFrame, k: int = 20) -> DataFrame:
     """The k stay records with most lab results and their share of all
-    results; a top-k report, so the limit is the feature."""
-    per_id = labs_raw.select("lab_id", "patient_id").dropDuplicates(["lab_id"])
-    total = per_id.agg(F.count(F.lit(1)).alias("_total"))
+    results; a top-k report, so the limit is the feature.  Rows repeating a
+    lab_id are copies, so a hash ``distinct`` on (lab_id, patient_id) leaves
+    one row per result."""
+    per_id = labs_raw.select("lab_id", "patient_id").distinct()
+    total = per_id.agg(F.count_distinct("lab_id").alias("_total"))
     counts = per_id.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_labs"))
     top = counts.orderBy(F.col("n_labs").desc(), F.col("patient_id").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n_labs").desc(), F.col("patient_id").asc())))
