@@ -110,10 +110,10 @@ def connected_components(
 ) -> DataFrame:
     """Label each vertex with the lowest id of its connected component.
 
-    Min-label propagation over an undirected edge list (``src``, ``dst``);
-    every round is a join and an aggregate, materialised to cut lineage, and
-    the loop ends when no label changes.  Labels only decrease, so it ends
-    after at most as many rounds as the longest shortest path in a component.
+    Min-label propagation over an undirected edge list (``src``, ``dst``) with
+    pointer jumping: after each round a vertex also takes the label of its
+    label, so a chain of n links needs about log2(n) rounds.  Every round is
+    materialised to cut lineage, and the loop ends when no label changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "edges")
@@ -134,4 +134,6 @@ def connected_components(
         labels = updated.drop("_changed")
         if changed == 0:
             break
+        above = labels.select(F.col("v").alias("label"), F.col("label").alias("_above"))
+        labels = labels.join(above, "label").select("v", F.col("_above").alias("label"))
     return labels.withColumnRenamed("v", id_col).withColumnRenamed("label", "cluster_id")
