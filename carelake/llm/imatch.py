@@ -15,52 +15,62 @@ the size of the corpus, and can be sent to all tasks.
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.context import RunContext
-from carelake.llm.text import hash_words, mix, whole_text, words
+from carelake.llm.text import mix, whole_text, words
 
 #: Subset k takes a term with probability 2 ** -RATES[k].
 RATES = tuple(3 + k // 8 for k in range(64))
 
-_SCHEMA = """doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,
-near_edited double, near_next double, edge int, edge_text string"""
+_COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+_SCHEMA = """doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary,
+near_edited double, near_next double"""
 
 
 def lexicon_terms(docs: DataFrame, text_col: str = "text", min_share: float = 0.001, max_share: float = 0.03) -> DataFrame:
-    """Terms that occur in a share of the documents within the band, that is
-    with an inverse document frequency from log(1/max_share) to log(1/min_share)."""
+    """Hashes of the terms that occur in a share of the documents within the
+    band: those with an inverse document frequency from log(1/max_share) to
+    log(1/min_share)."""
     n = docs.count()
     terms = F.array_distinct(F.split(F.lower(whole_text(text_col)), r"[\x00-/:-`{-\x7F]+"))
-    counts = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"))
-    return counts.filter((F.col("n_docs") >= min_share * n) & (F.col("n_docs") <= max(1.0, max_share * n)) & (F.col("term") != ""))
+    each = docs.select(F.explode(terms).alias("term")).filter("term != ''")
+    counts = each.groupBy(F.xxhash64("term").alias("term")).agg(F.count(F.lit(1)).alias("n_docs"))
+    return counts.filter((F.col("n_docs") >= min_share * n) & (F.col("n_docs") <= max(1.0, max_share * n)))
 
 
-def subset_hashes(term_hashes: np.ndarray) -> np.ndarray:
-    """One 16-bit hash per lexicon subset; 0 where the text has no term in it."""
-    terms = np.unique(term_hashes)
-    out = np.zeros(len(RATES), np.uint16)
+def term_hashes(terms: Iterable[bytes]) -> np.ndarray:
+    """The hashes that Spark's xxhash64 gives these terms, sorted."""
+    return np.sort(np.fromiter(map(xxhash.xxh64_intdigest, terms, itertools.repeat(42)), np.uint64))
+
+
+def subset_parts(terms: np.ndarray) -> np.ndarray:
+    """What each term (row) adds to the hash of each lexicon subset (column);
+    0 where the subset lacks the term."""
+    out = np.zeros((len(terms), len(RATES)), np.uint32)
     for k, rate in enumerate(RATES):
-        chosen = terms[mix(terms, k + 1) >> np.uint64(64 - rate) == 0]
-        if len(chosen):
-            out[k] = zlib.crc32(chosen.tobytes()) % 65535 + 1
+        h = mix(terms, k + 1)
+        out[:, k] = np.where(h >> np.uint64(64 - rate) == 0, h & np.uint64(0xFFFFFFFF), 0)
     return out
 
 
-def fingerprint(text: str, lexicon: dict[bytes, int]) -> np.ndarray:
-    """Subset hashes of the text's lexicon terms, or of all its words if it
-    has none; a text without words is hashed whole."""
-    terms = set(words(text))
-    known = [lexicon[t] for t in terms if t in lexicon]
-    if known:
-        return subset_hashes(np.array(known, np.uint64))
-    return subset_hashes(hash_words(list(terms) or [b"\0" + text.encode("utf-8", "replace")]))
+def fingerprint(text: str, lexicon: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """One 16-bit hash per subset of the lexicon, 0 where the text has no term
+    in it.  A text without lexicon terms uses all its words; one without words
+    is hashed whole."""
+    terms = term_hashes(set(words(text)))
+    at = np.searchsorted(lexicon, terms)
+    at = at[lexicon[np.minimum(at, len(lexicon) - 1)] == terms] if len(lexicon) else at[:0]
+    chosen = parts[at] if len(at) else subset_parts(terms if len(terms) else term_hashes([b"\0" + text.encode("utf-8", "replace")]))
+    total = chosen.sum(0, dtype=np.uint32)
+    return np.where(chosen.any(0), total % np.uint32(65535) + np.uint32(1), 0).astype(">u2")
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -69,18 +79,14 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(((a == b) & used).sum() / used.sum()) if used.any() else float((a == b).all())
 
 
-def _hex(f: np.ndarray) -> str:
-    return f.astype(">u2").tobytes().hex()
-
-
 def _compare(make: Callable[[str], np.ndarray], one: tuple, following: tuple) -> tuple:
     """Result row of a document, given the one that follows it."""
     doc_id, text, own = one
     cut = len(text) // 3
     edited = text[: len(text) - cut] + following[1][:cut]
     changed = make(edited)
-    digest = hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest()
-    return (doc_id, len(text), digest, _hex(own), _hex(changed), likeness(own, changed), likeness(own, following[2]))
+    digest = hashlib.sha256(edited.encode("utf-8", "replace")).digest()
+    return (doc_id, len(text), digest, own.tobytes(), changed.tobytes(), likeness(own, changed), likeness(own, following[2]))
 
 
 def compare_with_edits(
@@ -101,12 +107,15 @@ def compare_with_edits(
     by text, and a single row follows itself.  Other columns are ignored.
     """
     rows = lexicon_terms(docs, text_col, min_share, max_share).select("term").toPandas()
-    terms = [t.encode() for t in rows["term"]]
-    lexicon = ctx.spark.sparkContext.broadcast(dict(zip(terms, hash_words(terms).tolist())))
+    terms = np.sort(rows["term"].to_numpy(np.int64).view(np.uint64))
+    lexicon = ctx.spark.sparkContext.broadcast((terms, subset_parts(terms)))
+
+    def make(text: str) -> np.ndarray:
+        return fingerprint(text, *lexicon.value)
 
     def inside(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        make, one, first = (lambda text: fingerprint(text, lexicon.value)), None, True
-        columns = [c.split()[0] for c in _SCHEMA.replace("\n", " ").split(",")]
+        one, first = None, True
+        columns = [*_COLUMNS, "edge", "edge_text"]
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["id"], batch["content"]):
@@ -122,8 +131,7 @@ def compare_with_edits(
 
     def between(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Finish the last row of each partition with the first of the next."""
-        make, start, waiting = (lambda text: fingerprint(text, lexicon.value)), None, None
-        columns = [c.split()[0] for c in _SCHEMA.replace("\n", " ").split(",")][:7]
+        start, waiting = None, None
         for batch in batches:
             out = []
             for doc_id, text, edge in zip(batch["doc_id"], batch["edge_text"], batch["edge"]):
@@ -134,18 +142,18 @@ def compare_with_edits(
                     waiting = None
                 if edge != 1:
                     waiting = row
-            yield pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=_COLUMNS).astype({"doc_id": "Int64"})
         if waiting is not None:
-            yield pd.DataFrame([_compare(make, waiting, start)], columns=columns).astype({"doc_id": "Int64"})
+            yield pd.DataFrame([_compare(make, waiting, start)], columns=_COLUMNS).astype({"doc_id": "Int64"})
 
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("content"))
     down = F.col("id").desc_nulls_last()
     ordered = ordered.repartitionByRange(down).sortWithinPartitions(down, "content")
     done = ctx.materialize(
-        ordered.mapInPandas(inside, _SCHEMA).withColumn("part", F.spark_partition_id()), "fingerprints"
+        ordered.mapInPandas(inside, _SCHEMA + ", edge int, edge_text string").withColumn("part", F.spark_partition_id()), "fingerprints"
     )
-    result = [c.split()[0] for c in _SCHEMA.replace("\n", " ").split(",")][:7]
     # At most two rows for each partition, so one task can hold them.
     edges = done.filter("edge > 0").select("part", "edge", "doc_id", "edge_text").repartition(1).sortWithinPartitions("part", "edge")
-    schema = ",".join(_SCHEMA.replace("\n", " ").split(",")[:7])
-    return done.filter("edge < 2").select(*result).unionByName(edges.mapInPandas(between, schema)).withColumnRenamed("doc_id", id_col)
+    result = done.filter("edge < 2").select(*_COLUMNS).unionByName(edges.mapInPandas(between, _SCHEMA))
+    texts = {c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")}
+    return result.withColumns(texts).withColumnRenamed("doc_id", id_col)
