@@ -22,7 +22,7 @@ roots drops pairs of nodes that cannot hold a link.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -34,31 +34,42 @@ from carelake.context import RunContext
 from carelake.llm.text import groups_of, hash_words, mix, whole_text
 from carelake.operators.identity import connected_components
 
-_BITS = 2048
 _FAN = 16
 
 
-def shingles(text: str, width: int = 5) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct word shingles of a text.
+def shingle_sets(texts: Iterable[str], width: int = 5) -> list[np.ndarray]:
+    """Sorted 64-bit hashes of the distinct word shingles of each text.
 
     Words are runs without ASCII white space, with A-Z in lower case.  A
     shorter text is one shingle; one without words has none.
     """
-    words = hash_words(text.encode("utf-8", "replace").lower().split())
-    if not len(words):
-        return words
-    n = max(1, len(words) - width + 1)
-    h = np.full(n, min(width, len(words)), np.uint64)
-    for k in range(min(width, len(words))):
-        h = mix(h + words[k : k + n], k)
-    return np.unique(h)
-
-
-def bitmap(s: np.ndarray) -> np.ndarray:
-    """Signature of a set: one bit for each shingle, some of which coincide."""
-    bits = np.zeros(_BITS, np.uint8)
-    bits[(s & np.uint64(_BITS - 1)).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.uint64)
+    words = [t.encode("utf-8", "replace").lower().split() for t in texts]
+    flat = hash_words([w for text in words for w in text])
+    odd = mix(np.arange(width, dtype=np.uint64)) | np.uint64(1)
+    rolled = np.zeros(max(0, len(flat) - width + 1), np.uint64)
+    for k in range(width):
+        rolled += flat[k : k + len(rolled)] * odd[k]
+    rolled, out, at = mix(rolled), [], 0
+    for text in words:
+        n = len(text)
+        if n >= width:
+            s = rolled[at : at + n - width + 1]
+            s.sort()
+            out.append(s[np.r_[True, s[1:] != s[:-1]]])
+        else:
+            whole = flat[at : at + n] * odd[:n]
+            out.append(mix(whole.sum(keepdims=True, dtype=np.uint64), 1 + n) if n else whole)
+        at += n
+    return out
+
+
+def bitmap(s: np.ndarray) -> bytes:
+    """Signature of a set: one bit for each shingle, some of which coincide.
+    There are at least two bits for each shingle, and 2,048 at least."""
+    size = 2 << max(10, (len(s) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[(s & np.uint64(size - 1)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -117,18 +128,39 @@ class SignatureTree:
                 if len(a):
                     yield self.order[a], other.order[b]
                 continue
-            down_a, down_b = self._below(a, k), other._below(b, k)
-            for i in range(_FAN):
-                for j in range(_FAN):
-                    ok = (down_a[0] + i < down_a[1]) & (down_b[0] + j < down_b[1])
-                    if ok.any():
-                        waiting.append((k - 1, (down_a[0] + i)[ok], (down_b[0] + j)[ok]))
-
-    def _below(self, nodes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """First child and end of the children, one level down."""
+            for i in range(0, len(a), block // _FAN**2):
+                down_a, down_b = self._below(a[i : i + block // _FAN**2], k), other._below(b[i : i + block // _FAN**2], k)
+                pair = np.broadcast_arrays(down_a[:, :, None], down_b[:, None, :])
+                real = (pair[0] >= 0) & (pair[1] >= 0)
+                waiting.append((k - 1, pair[0][real], pair[1][real]))
+
+    def _below(self, nodes: np.ndarray, k: int) -> np.ndarray:
+        """Children of each node one level down; -1 where there are fewer."""
         if k >= len(self.levels):
-            return nodes, nodes + 1
-        return nodes * _FAN, np.minimum(nodes * _FAN + _FAN, len(self.levels[k - 1][0]))
+            return nodes[:, None]
+        children = nodes[:, None] * _FAN + np.arange(_FAN)
+        return np.where(children < len(self.levels[k - 1][0]), children, -1)
+
+
+def candidate_pairs(bitmaps: Sequence[bytes], sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of positions whose sets may link.  Sets that link differ at most
+    twofold in the length of their bitmaps; the longer one is then folded."""
+    width = np.array([len(b) for b in bitmaps])
+
+    def rows(chosen: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join([bitmaps[i] for i in chosen]), np.uint64).reshape(len(chosen), -1)
+
+    for w in np.unique(width):
+        equal, double = np.flatnonzero(width == w), np.flatnonzero(width == 2 * w)
+        tree = SignatureTree(rows(equal), sizes[equal])
+        for a, b in tree.pairs(tree, percent):
+            yield equal[a], equal[b]
+        if len(double):
+            long = rows(double)
+            half = long.shape[1] // 2
+            folded = SignatureTree(long[:, :half] | long[:, half:], sizes[double])
+            for a, b in tree.pairs(folded, percent):
+                yield equal[a], double[b]
 
 
 def join_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -145,8 +177,7 @@ def join_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
     test(np.zeros_like(rest), rest)
     if (root == 0).all():
         return root
-    tree = SignatureTree(np.array([bitmap(s) for s in sets]), np.array([len(s) for s in sets]))
-    for a, b in tree.pairs(tree, percent):
+    for a, b in candidate_pairs([bitmap(s) for s in sets], np.array([len(s) for s in sets]), percent):
         apart = root[a] != root[b]
         test(a[apart], b[apart])
     return root
@@ -157,14 +188,18 @@ def _profile(width: int, functions: int, common_share: float) -> Callable[[Itera
     frequent within a part of the table."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, seen = [], []
-            for doc_id, text in zip(batch["id"], batch["content"]):
-                s = shingles(text, width)
-                least = [int(mix(s, k).min().view(np.int64)) for k in range(1, functions + 1)] if len(s) else []
-                digest = [int(np.bitwise_xor.reduce(mix(s, k)).view(np.int64)) for k in (90, 91)] if len(s) else [0, 0]
-                rows.append((doc_id, len(s), *digest, least))
-                seen.append(s)
-            out = pd.DataFrame(rows, columns=["id", "n", "digest_a", "digest_b", "least"])
+            seen = [s for k in range(0, len(batch), 500) for s in shingle_sets(batch["content"].iloc[k : k + 500], width)]
+            sizes = np.array([len(s) for s in seen], np.int64)
+            out = pd.DataFrame({"id": batch["id"], "n": sizes, "digest_a": 0, "digest_b": 0, "least": [[]] * len(batch)})
+            full = np.flatnonzero(sizes)
+            if len(full):
+                flat, at = np.concatenate(seen), np.cumsum(sizes[full]) - sizes[full]
+                least = [np.minimum.reduceat(mix(flat, k), at).view(np.int64) for k in range(1, functions + 1)]
+                out["least"] = out["least"].astype(object)
+                for i, values in zip(full.tolist(), np.column_stack(least)):
+                    out.iat[i, 4] = values
+                for k, name in enumerate(("digest_a", "digest_b")):
+                    out.iloc[full, 2 + k] = np.add.reduceat(mix(flat, 90 + k), at).view(np.int64)
             out["common"], out["times"] = None, None
             if len(out):
                 every = np.concatenate(seen)
@@ -251,8 +286,8 @@ def _links_by_min_hash(classes: DataFrame, texts: DataFrame, ctx: RunContext, pe
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in groups_of(batches, keys):
-            rep = group["rep"].to_numpy()
-            root = join_group([shingles(t, width) for t in group["content"]], percent)
+            rep = group["rep"]
+            root = join_group(shingle_sets(group["content"], width), percent)
             away = root != np.arange(len(root))
             if away.any():
                 yield pd.DataFrame({"src": rep[away], "dst": rep[root[away]]})
@@ -270,13 +305,13 @@ def _missing_links(
         often = common.value
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["id"], batch["content"]):
-                s = shingles(text, width)
+            sets = (s for k in range(0, len(batch), 500) for s in shingle_sets(batch["content"].iloc[k : k + 500], width))
+            for doc_id, s in zip(batch["id"], sets):
                 if not len(s):
                     continue
                 late = often[np.minimum(np.searchsorted(often, s), len(often) - 1)] == s if len(often) else np.zeros(len(s), bool)
                 first = np.concatenate([s[~late], s[late]])[: len(s) + 1 + (-percent * len(s)) // 100]
-                rows.append((doc_id, len(s), first.view(np.int64), bitmap(s).tobytes()))
+                rows.append((doc_id, len(s), first.view(np.int64), bitmap(s)))
             yield pd.DataFrame(rows, columns=["rep", "n", "first", "bits"])
 
     schema = "rep long, n long, first array<long>, bits binary"
@@ -302,15 +337,10 @@ def _missing_links(
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in groups_of(batches, keys):
-            rep, component = group["rep"].to_numpy(), group["component"].to_numpy()
-            bits = np.frombuffer(b"".join(group["bits"]), np.uint64).reshape(len(group), -1)
-            side = group["own"].to_numpy() == group["a"].iloc[0]
-            trees = [(SignatureTree(bits[x], group["n"].to_numpy()[x]), np.flatnonzero(x)) for x in (side, ~side) if x.any()]
-            if group["a"].iloc[0] != group["b"].iloc[0] and len(trees) < 2:
-                continue
-            for i, j in trees[0][0].pairs(trees[-1][0], percent):
-                i, j = trees[0][1][i], trees[-1][1][j]
-                apart = component[i] != component[j]
+            rep, component, own = group["rep"], group["component"], group["own"]
+            inside = group["a"][0] == group["b"][0]
+            for i, j in candidate_pairs(group["bits"], group["n"], percent):
+                apart = (component[i] != component[j]) & (inside | (own[i] != own[j]))
                 if apart.any():
                     i, j = i[apart], j[apart]
                     yield pd.DataFrame({"src": np.minimum(rep[i], rep[j]), "dst": np.maximum(rep[i], rep[j])})
@@ -323,7 +353,7 @@ def _missing_links(
 
     def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ok = [linked(shingles(a, width), shingles(b, width), percent) for a, b in zip(batch["one"], batch["two"])]
+            ok = [linked(*shingle_sets(pair, width), percent) for pair in zip(batch["one"], batch["two"])]
             yield batch.loc[ok, ["src", "dst"]]
 
     both = pairs.join(needed.select(F.col("id").alias("src"), F.col("content").alias("one")), "src")

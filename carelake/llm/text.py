@@ -45,20 +45,20 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.lower() in {n.lower() for n in names}])
 
 
-def groups_of(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Complete groups from the batches of a partition sorted by ``keys``.
+def groups_of(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """Columns of each complete group from a partition sorted by ``keys``.
     Much cheaper than ``applyInPandas`` where most groups have a few rows."""
     held = None
     for batch in batches:
-        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        if rows.empty:
+        if batch.empty:
             continue
-        k = rows[keys].to_numpy()
-        cuts = np.flatnonzero((k[1:] != k[:-1]).any(1)) + 1
+        new = {c: batch[c].to_numpy() for c in batch.columns}
+        rows = new if held is None else {c: np.concatenate([held[c], new[c]]) for c in new}
+        changes = np.any([rows[k][1:] != rows[k][:-1] for k in keys], axis=0)
         start = 0
-        for stop in cuts.tolist():
-            yield rows.iloc[start:stop]
+        for stop in (np.flatnonzero(changes) + 1).tolist():
+            yield {c: v[start:stop] for c, v in rows.items()}
             start = stop
-        held = rows.iloc[start:]
+        held = {c: v[start:] for c, v in rows.items()}
     if held is not None:
         yield held
