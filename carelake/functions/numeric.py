@@ -21,8 +21,10 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def pct(numerator: Column | str, denominator: Column | str, scale: int = 2) -> Column:
-    """100 * numerator / denominator rounded half up; NULL on an empty denominator."""
-    return round_half_up(safe_ratio(_c(numerator), _c(denominator)) * F.lit(100.0), scale)
+    """100 * numerator / denominator rounded half up; NULL on an empty denominator.
+
+    Whole counts times 100 are exact, so the one division decides the midpoint."""
+    return round_half_up(safe_ratio(_c(numerator) * F.lit(100), _c(denominator)), scale)
 
 
 def binarize(col: Column | str) -> Column:

@@ -165,44 +165,25 @@ class IncrementalGold:
 
 
 class VersionHistory:
-    """Type-2 history of keyed records maintained batch by batch.
-
-    Closed versions are appended once and never rewritten; each record's open
-    version lives in a keyed table.  A batch is combined with the open
-    versions of the records it touches: the open version acts as the first
-    message, later messages that change any column open new versions, and
-    the open version is closed by the first of them.  Batches are expected
-    in arrival order; a message not later than its record's open version
-    changes nothing.
+    """Type-2 history of keyed records from messages that arrive in batches.
+
+    Each distinct message is appended once and never rewritten; versions and
+    their intervals follow from the stored messages on read.  So messages with
+    one arrival time all stay, and a late message takes its place in between.
+    Applying a batch again changes nothing.
     """
 
     def __init__(self, ctx: RunContext, name: str, key: str, columns: Iterable[str], order_col: str = "received_at"):
         self.key = key
         self.columns = list(columns)
         self.order_col = order_col
-        spark = ctx.spark
-        self.closed = KeyedTable(spark, ctx.path("history", name, "closed"), [key, "valid_from"], "valid_from")
-        self.open = KeyedTable(spark, ctx.path("history", name, "open"), [key], "valid_from", tie_break="columns")
+        self.messages = KeyedTable(ctx.spark, ctx.path("history", name), [*self.columns, order_col], order_col)
 
     def apply(self, batch: DataFrame) -> dict:
-        msgs = batch.select(*self.columns, self.order_col).distinct()
-        open_now = self.open.current()
-        if open_now is not None:
-            since = open_now.select(self.key, F.col("valid_from").alias("_open_from"))
-            msgs = msgs.join(since, self.key, "left").filter(
-                F.col("_open_from").isNull() | (F.col(self.order_col) > F.col("_open_from"))
-            ).drop("_open_from")
-            prior = open_now.join(msgs.select(self.key).distinct(), self.key, "left_semi").select(
-                *self.columns, F.col("valid_from").alias(self.order_col)
-            )
-            msgs = prior.unionByName(msgs)
-        versions = version_intervals(msgs, self.key, self.order_col, self.columns)
-        closed = self.closed.merge(versions.filter(F.col("is_current") == 0))
-        opened = self.open.merge(versions.filter(F.col("is_current") == 1))
-        return {"closed": closed["inserted"], "opened": opened["inserted"], "replaced": opened["updated"]}
+        """Store the batch's new messages; returns the merge's counts."""
+        return self.messages.merge(batch.select(*self.columns, self.order_col).distinct())
 
     def current(self) -> DataFrame:
-        closed = self.closed.current()
-        open_now = self.open.current()
-        out = open_now if closed is None else closed.unionByName(open_now)
-        return out.select(*self.columns, "valid_from", "valid_to", "is_current")
+        """All versions of all records."""
+        versions = version_intervals(self.messages.current(), self.key, self.order_col, self.columns)
+        return versions.select(*self.columns, "valid_from", "valid_to", "is_current")

@@ -42,16 +42,15 @@ def daily_lab_volume(labs: DataFrame) -> DataFrame:
 
     A reading counts once per lab_id, needs an ISO test date, and is dropped
     when it arrives more than 7 days after the end (UTC) of its test day.
-    The watermark on the test day bounds the state: a day is final once
-    readings 8 days later have been seen.
+    Arrival time drives the watermark, so a reading dated in the future makes
+    no other late.  Copies of a reading that are on time arrive within days of
+    each other, which bounds the state that recognises them.
     """
+    day = F.unix_date("test_date")
     dated = labs.withColumn("test_date", parse_date("test_date")).filter(F.col("test_date").isNotNull())
-    on_time = dated.filter(
-        F.col("received_at") <= F.timestamp_add("DAY", F.lit(8), F.col("test_date").cast("timestamp"))
-    )
-    stamped = on_time.withColumn("_event_time", F.col("test_date").cast("timestamp")).withWatermark("_event_time", "8 days")
-    first = stamped.dropDuplicates(["lab_id", "_event_time"])
-    return first.groupBy("_event_time", "test_name").agg(
+    on_time = dated.filter(F.unix_micros("received_at") <= (day + 8).cast("long") * 86_400_000_000)
+    first = on_time.withWatermark("received_at", "30 days").dropDuplicatesWithinWatermark(["lab_id"])
+    return first.groupBy("test_date", "test_name").agg(
         F.count(F.lit(1)).alias("n_results"),
         F.sum("test_value").alias("_sum"),
         F.count("test_value").alias("_n_values"),
@@ -71,7 +70,7 @@ def run_daily_lab_volume(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
-            F.to_date("_event_time").alias("test_date"),
+            "test_date",
             "test_name",
             F.col("n_results").cast("long"),
             F.try_divide(F.col("_sum"), F.col("_n_values").cast("double")).alias("avg_value"),

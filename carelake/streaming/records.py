@@ -70,30 +70,18 @@ def current_silver_medications(spark: SparkSession, table_path: str) -> DataFram
 def run_duplicate_flags(
     spark: SparkSession, root: str, checkpoint_path: str, landing_path: str, continuous: bool = False
 ) -> StreamingQuery:
-    """Keep two pieces of state across micro-batches: each patient_id's first
-    message with its fingerprint, and each fingerprint's first-seen
-    patient_id (earliest first message, then lowest id)."""
-    firsts = KeyedTable(spark, f"{root}/first_messages", ["patient_id"], "first_received_at", keep="first")
-    owners = KeyedTable(spark, f"{root}/fingerprint_owners", ["fingerprint"], "_first", keep="first")
+    """Keep each patient_id's first message with its fingerprint across
+    micro-batches.  Of messages that tie, the content decides, so a batch that
+    runs again after a stop stores the same rows."""
+    firsts = _first_messages(spark, root)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch.select(*PATIENT_COLUMNS), ["patient_id"], "received_at")
-        stamped = first.select(
+        first = earliest_per_key(batch.select(*PATIENT_COLUMNS), ["patient_id"], "received_at", "columns")
+        firsts.merge(first.select(
             "patient_id",
             F.col("received_at").alias("first_received_at"),
             fingerprint("first_name", "last_name", parse_birth_date("date_of_birth")).alias("fingerprint"),
-        )
-        stored = firsts.current()
-        if stored is not None:
-            known = stored.select("patient_id", F.col("first_received_at").alias("_known_at"))
-            stamped = stamped.join(known, "patient_id", "left").filter(
-                F.col("_known_at").isNull() | (F.col("first_received_at") < F.col("_known_at"))
-            ).drop("_known_at")
-        firsts.merge(stamped)
-        claims = stamped.select(
-            "fingerprint", F.struct(F.col("first_received_at"), F.col("patient_id")).alias("_first")
-        )
-        owners.merge(claims)
+        ))
 
     writer = feed_stream(spark, landing_path, "patients").writeStream.option(
         "checkpointLocation", checkpoint_path
@@ -101,10 +89,18 @@ def run_duplicate_flags(
     return run_available(writer, continuous)
 
 
+def _first_messages(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/first_messages", ["patient_id"], "first_received_at", keep="first")
+
+
 def duplicate_flags(spark: SparkSession, root: str) -> DataFrame:
-    firsts = KeyedTable(spark, f"{root}/first_messages", ["patient_id"], "first_received_at", keep="first").current()
-    owners = KeyedTable(spark, f"{root}/fingerprint_owners", ["fingerprint"], "_first", keep="first").current()
-    joined = firsts.join(owners.select("fingerprint", F.col("_first.patient_id").alias("first_seen_patient_id")), "fingerprint")
+    """Every patient_id with the first one seen with its fingerprint (earliest
+    first message, then lowest id), derived from the stored first messages."""
+    firsts = _first_messages(spark, root).current()
+    owners = firsts.groupBy("fingerprint").agg(
+        F.min(F.struct("first_received_at", "patient_id"))["patient_id"].alias("first_seen_patient_id")
+    )
+    joined = firsts.join(owners, firsts["fingerprint"].eqNullSafe(owners["fingerprint"])).drop(owners["fingerprint"])
     return joined.select(
         "patient_id",
         "first_received_at",
