@@ -96,28 +96,35 @@ def write_archives(
         .select(F.concat(head, block).alias("value"))
         .write.option("lineSep", _END)
         .option("maxRecordsPerFile", records_per_file)
+        .option("compression", "gzip")
         .text(path)
     )
 
 
-def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """(offset, size, bytes) of each gzip member; None for bytes of no member."""
+def _unpacked(data: bytes, step: int = 1 << 16) -> Iterator[tuple[int, int, bytes | None]]:
+    """(offset, size, bytes) of each gzip member, of a damaged one as far as
+    it can be read; None for bytes that belong to no member."""
     at = bad = 0
     while at < len(data):
+        plain, end = bytearray(), 0
         if data.startswith(_MEMBER, at):
             member = zlib.decompressobj(31)
             try:
-                plain = member.decompress(data[at:]) + member.flush()
-                if member.eof:
-                    if bad < at:
-                        yield bad, at - bad, None
-                    size = len(data) - at - len(member.unused_data)
-                    yield at, size, plain
-                    at = bad = at + size
-                    continue
+                for k in range(at, len(data), step):
+                    plain += member.decompress(data[k : k + step])
+                    if member.eof:
+                        end = min(k + step, len(data)) - len(member.unused_data)
+                        break
             except zlib.error:
                 pass
-        found = data.find(_MEMBER, at + 1)
+        if end or _START.search(plain):
+            if bad < at:
+                yield bad, at - bad, None
+            yield at, (end or len(data)) - at, bytes(plain)
+            bad = end or len(data)
+        found = data.find(_MEMBER, end or at + 1)
+        if found >= 0 and not end:
+            bad = min(bad, found) if bad > at else bad
         at = found if found >= 0 else len(data)
     if bad < len(data):
         yield bad, len(data) - bad, None
