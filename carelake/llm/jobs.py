@@ -15,7 +15,7 @@ from carelake.llm.jaccard_join import near_duplicates
 from carelake.llm.license_scan import scan_licenses
 from carelake.llm.packing import pack_documents
 from carelake.llm.personal_data import PATTERNS, find_personal_data
-from carelake.llm.pieces import decode_pieces, encode_pieces
+from carelake.llm.pieces import recode_pieces
 from carelake.llm.site_quality import site_quality
 from carelake.llm.text import whole_text
 from carelake.llm.toxicity import score_toxicity, train_toxicity
@@ -103,8 +103,8 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to pieces and decode it again."""
     model = tokenizer_file("piece_bpe_32k.model")
     docs = _table(spark, folder, "documents").select("doc_id", whole_text("text").alias("text"))
-    coded = docs.withColumn("ids", encode_pieces(F.col("text"), model))
+    coded = docs.withColumn("coded", recode_pieces(F.col("text"), model))
     return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
-        (decode_pieces(F.col("ids"), model) == F.col("text")).alias("same_text"),
+        "doc_id", F.size("coded.ids").cast("long").alias("n_pieces"), F.xxhash64("coded.ids").alias("ids_hash"),
+        (F.col("coded.text") == F.col("text")).alias("same_text"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from carelake.llm.text import mix, whole_text
 
 _SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_REST = np.uint64(44)  # bits of a key below its leading 20
 
 
 class PieceCodec:
@@ -32,7 +34,7 @@ class PieceCodec:
     which stands for a space in pieces, becomes one.
     """
 
-    def __init__(self, model_file: str, most_kept: int = 200_000):
+    def __init__(self, model_file: str, most_kept: int = 400_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -41,10 +43,16 @@ class PieceCodec:
         normal = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
         names = [model.id_to_piece(i) for i in normal]
         scores = np.array([model.get_score(i) for i in normal])
-        keys = np.array([self._key(n) for n in names], np.uint64)
+        prefixes = [self._prefix_keys(n) for n in names]
+        keys = np.array([p[-1] for p in prefixes], np.uint64)
         order = np.argsort(keys)
         self.keys, self.scores, self.ids = keys[order], scores[order], np.array(normal)[order]
-        self.longest, self.unknown = max(map(len, names)), float(scores.min()) - 10
+        # By leading bits of a key: the first sorted key with them, or -1, and whether a longer piece begins so.
+        leading, first, held = np.unique(self.keys >> _REST, return_index=True, return_counts=True)
+        self.first, self.begun, self.most_held = np.full(1 << 20, -1, np.int32), np.zeros(1 << 20, bool), int(held.max())
+        self.first[leading] = first
+        self.begun[np.array([k for p in prefixes for k in p[:-1]], np.uint64) >> _REST] = True
+        self.unknown = float(scores.min()) - 10
         self.table = [b""] * len(ids)
         for i, name in zip(normal, names):
             self.table[i] = name.replace(_SPACE, " ").encode()
@@ -54,46 +62,84 @@ class PieceCodec:
         self.most_kept = most_kept
 
     @staticmethod
-    def _key(piece: str) -> int:
-        h = np.zeros(1, np.uint64)
+    def _prefix_keys(piece: str) -> list[int]:
+        """Keys of the piece's first character, first two, and so on."""
+        h, out = 0, []
         for c in piece:
-            h = h * _BASE + np.uint64(ord(c) + 1)
-        return int(mix(h)[0])
+            h = (h * int(_BASE) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF
+            out.append(h)
+        return mix(np.array(out, np.uint64)).tolist()
 
     def _search(self, words: list[str]) -> list[bytes]:
         """Ids of words of one length."""
         n, size = len(words), len(words[0])
-        code = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(n, size).astype(np.uint64) + np.uint64(1)
+        code = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(n, size)
+        code = np.ascontiguousarray(code.T).astype(np.uint64) + np.uint64(1)
         best = np.full((size + 1, n), -np.inf)
         best[0] = 0
         back = np.zeros((size + 1, n), np.int32)
-        piece = np.full((size + 1, n), -1, np.int64)
+        piece = np.full((size + 1, n), -1, np.int32)
+
+        def reach(start: int, end: int, rows: np.ndarray, gain: np.ndarray | float, ids: np.ndarray | int) -> None:
+            total = best[start, rows] + gain
+            better = total > best[end, rows]
+            rows = rows[better]
+            best[end, rows], back[end, rows] = total[better], start
+            piece[end, rows] = ids[better] if isinstance(ids, np.ndarray) else ids
+
         for start in range(size):
-            h = np.zeros(n, np.uint64)
-            for end in range(start + 1, min(size, start + self.longest) + 1):
-                h = h * _BASE + code[:, end - 1]
+            rows, h = np.arange(n), np.zeros(n, np.uint64)
+            for end in range(start + 1, size + 1):
+                h = h * _BASE + code[end - 1, rows]
                 key = mix(h)
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                found = self.keys[at] == key
-                gain = np.where(found, self.scores[at], self.unknown if end == start + 1 else -np.inf)
-                total = best[start] + gain
-                better = total > best[end]
-                best[end][better] = total[better]
-                back[end][better] = start
-                piece[end][better] = np.where(found, self.ids[at], -1)[better]
-        out = []
-        for k, word in enumerate(words):
-            ids, end = [], size
-            while end:
-                start = int(back[end, k])
-                if piece[end, k] >= 0:
-                    ids.append(int(piece[end, k]))
-                else:
-                    ids.extend(self.bytes[b] for b in reversed(word[start:end].encode("utf-8", "replace")))
-                end = start
-            out.append(np.array(ids[::-1], "<i4").tobytes())
+                slot = key >> _REST
+                at = self.first[slot]
+                maybe = np.flatnonzero(at >= 0)
+                at, wanted = at[maybe], key[maybe]
+                for _ in range(self.most_held - 1):
+                    at = np.minimum(at + (self.keys[at] < wanted), len(self.keys) - 1)
+                found = self.keys[at] == wanted
+                maybe, at = maybe[found], at[found]
+                reach(start, end, rows[maybe], self.scores[at], self.ids[at])
+                if end == start + 1:
+                    reach(start, end, np.delete(rows, maybe), self.unknown, -1)
+                longer = self.begun[slot]
+                rows, h = rows[longer], h[longer]
+                if not len(rows):
+                    break
+        return self._trace(words, back, piece)
+
+    def _trace(self, words: list[str], back: np.ndarray, piece: np.ndarray) -> list[bytes]:
+        """Follow the backpointers of all words at once, from their ends."""
+        rows, end = np.arange(len(words)), np.full(len(words), len(words[0]))
+        steps, counts = [], np.zeros(len(words), np.int64)
+        while end.any():
+            steps.append(np.where(end > 0, piece[end, rows], 0))
+            counts += end > 0
+            end = back[end, rows]
+        path = np.array(steps, "<i4").T
+        out = [b""] * len(words)
+        for count in np.unique(counts).tolist():
+            same = np.flatnonzero(counts == count)
+            data, width = path[same, :count][:, ::-1].tobytes(), 4 * count
+            for k, row in enumerate(same.tolist()):
+                out[row] = data[k * width : (k + 1) * width]
+        for row in np.flatnonzero((path < 0).any(axis=1)).tolist():
+            out[row] = self._with_bytes(words[row], back[:, row], piece[:, row])
         return out
 
+    def _with_bytes(self, word: str, back: np.ndarray, piece: np.ndarray) -> bytes:
+        """Ids of a word that has characters without a piece."""
+        ids, end = [], len(word)
+        while end:
+            start = int(back[end])
+            if piece[end] >= 0:
+                ids.append(int(piece[end]))
+            else:
+                ids.extend(self.bytes[b] for b in reversed(word[start:end].encode("utf-8", "replace")))
+            end = start
+        return np.array(ids[::-1], "<i4").tobytes()
+
     def _learn(self, words: set[str]) -> None:
         by_size: dict[int, list[str]] = {}
         for w in words:
@@ -112,7 +158,7 @@ class PieceCodec:
             return [p[1:] for p in re.findall(f"{_SPACE}+[^{_SPACE}]*", _SPACE + text.replace(" ", _SPACE))]
         return text.split(" ")
 
-    def encode(self, texts: list[str], together: int = 500) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str], together: int = 2000) -> Iterator[np.ndarray]:
         """Ids of each text; new words of ``together`` texts are searched at once."""
         for k in range(0, len(texts), together):
             parts = [self._split(t) for t in texts[k : k + together]]
@@ -130,13 +176,25 @@ class PieceCodec:
         return b"".join(map(self.table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def _codec(model_file: str) -> PieceCodec:
+    """One codec for all tasks that a Python worker runs."""
+    return PieceCodec(model_file)
+
+
+def _parts(batches: Iterator[pd.Series], rows: int = 2000) -> Iterator[list]:
+    """Batches in smaller parts, so that few results are held at a time."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch.iloc[k : k + rows].tolist()
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
     """Array of piece ids of each text; null and empty texts give an empty one."""
     @F.pandas_udf("array<int>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model_file)
-        for batch in batches:
-            yield pd.Series(list(codec.encode(batch.tolist())), dtype=object)
+        for part in _parts(batches):
+            yield pd.Series(list(_codec(model_file).encode(part)), dtype=object)
 
     return run(whole_text(text))
 
@@ -145,8 +203,20 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     """Text of each array of piece ids; a null array gives an empty text."""
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model_file)
-        for batch in batches:
-            yield pd.Series([codec.decode(np.asarray(x)) for x in batch], dtype=object)
+        for part in _parts(batches):
+            yield pd.Series([_codec(model_file).decode(np.asarray(x)) for x in part], dtype=object)
 
     return run(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def recode_pieces(text: Column, model_file: str) -> Column:
+    """Struct of the piece ``ids`` of each text and the ``text`` they decode to,
+    in one pass, so that the ids need not be sent to a second Python worker."""
+    @F.pandas_udf("ids array<int>, text string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(model_file)
+        for part in _parts(batches):
+            ids = list(codec.encode(part))
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series([codec.decode(x) for x in ids], dtype=object)})
+
+    return run(whole_text(text))
