@@ -1,22 +1,15 @@
 """Latest (or earliest) message per record key.
 
-Three steps keep this skew-safe and prunable:
-
-1. a narrow aggregate finds each key's winning ``order_col`` value; it
-   combines map-side, so a key holding a large share of all rows collapses
-   to one row per task before the shuffle;
-2. a semi-join on the key and that value keeps the winning rows (adaptive
-   execution broadcasts the winners when small and splits skewed keys
-   otherwise).  Columns that later steps never read are pruned from the
-   scan, because no expression packs all of them together;
-3. rows tied on the key and ``order_col`` are reduced to one with
-   ``dropDuplicates`` on the key, which reuses the join's partitioning.
-   This is right when tied rows are copies of one another.
+One aggregate on the key does it: ``max_by`` of each column over
+``order_col``.  It reads the table once and shuffles it once, combines
+map-side, so a key holding a large share of all rows collapses to one row per
+task before the shuffle, and columns that later steps never read are pruned
+from the scan.  Of rows tied on the key and ``order_col`` any one is kept,
+which is right when they are copies of one another.
 
 With ``tie_break="columns"`` ties are instead broken by the remaining
-columns (greatest wins, NULL lowest) through one aggregate of
-``max(struct(order_col, *rest))``: fully deterministic, still combined
-map-side, but every column is read.  Use it for feeds whose repeated keys
+columns (greatest wins, NULL lowest) through ``max(struct(order_col, *rest))``:
+fully deterministic, but every column is read.  Use it for feeds whose repeated keys
 may carry different content at the same arrival time.
 """
 
@@ -46,13 +39,12 @@ def _pick(df: DataFrame, keys: Sequence[str], order_col: str, newest: bool, tie_
         return _pick_by_columns(df, keys, order_col, newest)
     if tie_break != "any":
         raise ValueError("tie_break must be 'any' or 'columns'")
-    best = F.max(order_col) if newest else F.min(order_col)
-    winners = df.groupBy(*keys).agg(best.alias("_w"))
-    renamed = winners.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_w")
-    cond = F.col(order_col).eqNullSafe(F.col("_w"))
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    return df.join(renamed, cond, "left_semi").dropDuplicates(keys)
+    # A row without a time loses to any other: a struct is never NULL, so it still counts.
+    order = F.struct(F.col(order_col)) if newest else F.struct(F.col(order_col).isNull(), F.col(order_col))
+    best = F.max_by if newest else F.min_by
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(*[best(F.col(c), order).alias(c) for c in rest])
+    return picked.select(*df.columns)
 
 
 def latest_per_key(

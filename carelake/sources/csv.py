@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str, timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
-    """Read CSV files with a header row under ``schema``, binding by position."""
+def csv_scan(
+    spark: SparkSession, path: str, schema: str, timestamp_format: str = TIMESTAMP_FORMAT, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files with a header row under ``schema``, binding by position.
+
+    ``multi_line`` allows line breaks inside quoted fields, for which each file
+    is read by one task; without them, False lets large files be split.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -22,23 +28,25 @@ def csv_scan(spark: SparkSession, path: str, schema: str, timestamp_format: str
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("timestampFormat", timestamp_format)
         .csv(path)
     )
 
 
-def csv_sink(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT) -> None:
+def csv_sink(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT, rows_per_file: int = 1_000_000) -> None:
     """Write a table as CSV files with a header row, replacing the folder.
 
     Values are written exactly, surrounding spaces included.  Fields holding
     the separator, quotes or line breaks are quoted; NULL is an empty field and an empty string is ``""``; timestamps keep microseconds
-    and zone; doubles are written in their shortest exact form.
+    and zone; doubles are written in their shortest exact form.  No file has
+    more than ``rows_per_file`` rows, so that readers can share the work.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", timestamp_format)
