@@ -18,9 +18,11 @@ gold keyed table; untouched rows are never rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,8 +94,9 @@ class IncrementalGold:
         df.write.mode("errorifexists").parquet(path)
         return self.ctx.spark.read.parquet(path)
 
-    def apply(self, batch: Mapping[str, DataFrame]) -> dict:
-        """Merge one batch of feed rows and refresh the gold rows it touches.
+    def apply(self, batch: Mapping[str, DataFrame], run_time: dt.datetime | None = None) -> dict:
+        """Merge one batch of feed rows and refresh the gold rows it touches,
+        which are stamped with ``run_time`` (now, if None).
 
         The identity keys and lab outlier flags after each batch are stored
         as snapshots beside the gold table, so a restarted refresh compares
@@ -101,6 +104,7 @@ class IncrementalGold:
         after the initial build was lost) every row is recomputed and only
         rows that differ from the stored gold table are appended.
         """
+        self.ctx = replace(self.ctx, run_time=run_time or dt.datetime.now(dt.timezone.utc))
         self.version = self.gold.next_seq()
         touched = []
         for name in FEEDS:

@@ -10,7 +10,9 @@ with one aggregate.  So:
   ``_SUCCESS`` marker exists), so a merge stopped part-way leaves nothing
   behind that readers see, and rerunning it is safe;
 * replaying a batch appends nothing, because no row of it is newer than what
-  is stored.
+  is stored;
+* ``compact`` folds old batches into one base folder, which later reads and
+  merges use in their place.  The base too is visible only once committed.
 
 One writer at a time is assumed.  With a table format such as Delta Lake
 the same contract is a ``MERGE INTO`` on the key.
@@ -30,7 +32,7 @@ from carelake.operators.latest import earliest_per_key, latest_per_key
 
 log = logging.getLogger("carelake")
 
-_BATCH_DIR = re.compile(r"^seq=(\d{10})-[0-9a-f]+$")
+_FOLDER = r"^{}=(\d{{10}})-[0-9a-f]+$"
 SEQ_COL = "_seq"
 
 
@@ -40,15 +42,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_batches(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(sequence, folder) of every committed change batch, in order."""
+def committed_batches(spark: SparkSession, path: str, kind: str = "seq") -> list[tuple[int, str]]:
+    """(sequence, folder) of every committed change batch (or, with kind
+    "base", of every base), in order."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        m = _BATCH_DIR.match(name)
+        m = re.match(_FOLDER.format(kind), name)
         if not m or not status.isDirectory():
             continue
         marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
@@ -81,25 +84,47 @@ class KeyedTable:
         self.order_col = order_col
         self.keep = keep
 
+    def _folders(self, through: int | None = None) -> list[str]:
+        """The newest base and the batches after it, up to ``through``."""
+        bases = [b for b in committed_batches(self.spark, self.path, "base") if through is None or b[0] <= through]
+        folded = bases[-1][0] if bases else 0
+        later = [p for seq, p in committed_batches(self.spark, self.path) if seq > folded and (through is None or seq <= through)]
+        return [p for _, p in bases[-1:]] + later
+
     def versions(self) -> DataFrame | None:
-        """Every stored version, with the batch sequence that wrote it."""
-        batches = committed_batches(self.spark, self.path)
-        if not batches:
-            return None
-        return self.spark.read.parquet(*[p for _, p in batches])
+        """Every stored version that no base replaces, with the sequence of
+        the batch that wrote it."""
+        folders = self._folders()
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def base(self) -> DataFrame | None:
+        """The rows of the newest base."""
+        bases = committed_batches(self.spark, self.path, "base")
+        return self.spark.read.parquet(bases[-1][1]).drop(SEQ_COL) if bases else None
+
+    def compact(self, through: int | None = None) -> int | None:
+        """Fold the batches up to ``through`` (all, if None) into a new base;
+        returns the sequence it reaches.  Stored files stay as they are."""
+        batches = [seq for seq, _ in committed_batches(self.spark, self.path) if through is None or seq <= through]
+        bases = committed_batches(self.spark, self.path, "base")
+        if not batches or (bases and bases[-1][0] >= batches[-1]):
+            return bases[-1][0] if bases else None
+        rows = self._resolve(self.spark.read.parquet(*self._folders(batches[-1])))
+        rows.write.mode("errorifexists").parquet(f"{self.path}/base={batches[-1]:010d}-{uuid.uuid4().hex[:8]}")
+        return batches[-1]
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        """One version per key; of equal times the later batch wins."""
+        ordered = versions.withColumn("_order", F.struct(F.col(self.order_col), F.col(SEQ_COL)))
+        pick = earliest_per_key if self.keep == "first" else latest_per_key
+        return pick(ordered, self.keys, "_order").select(*versions.columns)
 
     def current(self) -> DataFrame | None:
         """One row per key: the newest stored version (later batch wins ties)."""
         versions = self.versions()
         if versions is None:
             return None
-        cols = [c for c in versions.columns if c != SEQ_COL]
-        if self.keep == "first":
-            ordered = versions.withColumn("_order", F.struct(F.col(self.order_col), F.col(SEQ_COL)))
-            return earliest_per_key(ordered.drop(SEQ_COL), self.keys, "_order").select(*cols)
-        ordered = versions.withColumn("_order", F.struct(F.col(self.order_col), F.col(SEQ_COL)))
-        latest = latest_per_key(ordered.drop(SEQ_COL), self.keys, "_order")
-        return latest.select(*cols)
+        return self._resolve(versions).drop(SEQ_COL)
 
     def next_seq(self) -> int:
         batches = committed_batches(self.spark, self.path)
