@@ -43,6 +43,8 @@ def _pick(df: DataFrame, keys: Sequence[str], order_col: str, newest: bool, tie_
     order = F.struct(F.col(order_col)) if newest else F.struct(F.col(order_col).isNull(), F.col(order_col))
     best = F.max_by if newest else F.min_by
     rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.distinct()
     picked = df.groupBy(*keys).agg(*[best(F.col(c), order).alias(c) for c in rest])
     return picked.select(*df.columns)
 
