@@ -166,13 +166,18 @@ def mask_personal_data(docs: DataFrame, ctx: RunContext, text_col: str = "text")
         docs.select(F.monotonically_increasing_id().alias("row"), personal_spans(text).alias("spans")), "personal-spans"
     )
     terms = revealing_terms(docs, found, text_col)
-    source = without(docs, "_spans").withColumn("_spans", _with_terms(personal_spans(text), terms))
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    # Stored as a column first, so that the search for terms does not repeat the one for patterns.
+    source = without(docs, "_spans").withColumn("_spans", personal_spans(text)).withColumn("_spans", _with_terms(F.col("_spans"), terms))
+    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("at"))
 
     def step(done: Column, s: Column) -> Column:
         label = F.when(s["kind"] == "term", "").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        fresh = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), label)
-        return F.struct(F.when(s["start"] < done["at"], done["out"]).otherwise(fresh).alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
+        fresh = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), label)
+        out = F.when(s["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], fresh))
+        return F.struct(out.alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
 
-    masked = F.aggregate("_spans", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    def finish(done: Column) -> Column:
+        return F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+
+    masked = F.aggregate("_spans", start, step, finish)
     return source.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(F.col(text_col))).drop("_spans")

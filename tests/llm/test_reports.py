@@ -12,7 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.context import RunContext
 from carelake.llm import jobs
+from carelake.llm.personal_data import find_personal_data, mask_personal_data
 from tests.conftest import feed_dir
 
 ODD_TEXTS = [  # made up for these tests
@@ -185,6 +187,20 @@ def test_personal_data_spans(spark, folder, texts):
         assert set(line.split(",")) <= set(got[i]["spans"].split(","))
 
 
+def test_masked_texts_differ_only_at_the_spans(spark, folder, texts):
+    docs = spark.read.parquet(folder + "/documents.parquet")
+    found = result(find_personal_data(docs, RunContext.for_session(spark, "spans")))
+    got = result(mask_personal_data(docs, RunContext.for_session(spark, "mask")))
+    assert got.keys() == texts.keys() and got[10**6 + 10]["text"] is None
+    for i, t in texts.items():
+        out, at = "", 0
+        for s in found[i]["spans"]:
+            if s["start"] >= at:
+                out += t[at : s["start"]] + ("" if s["kind"] == "term" else f"[{s['kind'].upper()}]")
+            at = max(at, s["end"])
+        assert (got[i]["text"] or "") == out + t[at:]
+
+
 def test_piece_round_trip(spark, folder, texts):
     got = result(jobs.piece_round_trip(spark, folder))
     assert {i for i, r in got.items() if not r["same_text"]} == {i for i, t in texts.items() if "▁" in t}
