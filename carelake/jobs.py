@@ -218,8 +218,9 @@ def quarantine_invalid_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the quarantine table and clean copies of the silver tables."""
     ctx, s = _silver(spark, feed_dir, "quarantine")
     path = ctx.path("quarantine", "invalid_rows")
-    table_overwrite(reports.quarantine_rows(s.patients, s.diagnoses, s.lab_results, s.medications), path, label=path)
-    for name, df in s.as_dict().items():
+    stored = {name: ctx.materialize(df, name) for name, df in s.as_dict().items()}
+    table_overwrite(reports.quarantine_rows(*stored.values()), path, label=path)
+    for name, df in stored.items():
         table_overwrite(df.filter(F.col("data_quality_issue").isNull()), ctx.path("clean", name), label=f"clean/{name}")
     return table_scan(spark, path)
 
