@@ -12,41 +12,45 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.context import RunContext
-from carelake.llm.text import whole_text, without
+from carelake.llm.text import whole_text
 
-_WORK = ("_content", "_sha256", "_head", "_id", "_first", "_edge", "_part")
 
-
-def _mark_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark rows whose text differs from the row before, and the first and
     last row of the partition."""
     part = TaskContext.get().partitionId()
+
+    def marked(rows: pa.RecordBatch, first: np.ndarray, edge: np.ndarray) -> pa.RecordBatch:
+        marks = {"_first": pa.array(first), "_edge": pa.array(edge), "_part": pa.array(np.full(len(first), part, np.int32))}
+        return pa.RecordBatch.from_arrays([*rows.columns, *marks.values()], [*rows.schema.names, *marks])
+
     before, held = None, None
     for batch in batches:
-        if batch.empty:
+        n = batch.num_rows
+        if not n:
             continue
-        text = batch.pop("_content")
-        previous = text.shift(1)
-        previous.iloc[0] = before
-        before = text.iloc[-1]
-        batch["_first"], batch["_edge"], batch["_part"] = text != previous, False, part
-        if held is None:
-            batch.loc[batch.index[0], "_edge"] = True
-        else:
-            yield held
-        if len(batch) > 1:
-            yield batch.iloc[:-1]
-        held = batch.iloc[-1:].copy()
+        text = batch.column("_content")
+        first, edge = np.ones(n, bool), np.zeros(n, bool)
+        first[0], edge[0] = text[0].as_py() != before, held is None
+        first[1:] = pc.not_equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False)
+        before = text[n - 1].as_py()
+        rows = batch.select([c for c in batch.schema.names if c != "_content"])
+        if held is not None:
+            yield marked(*held)
+        if n > 1:
+            yield marked(rows[: n - 1], first[: n - 1], edge[: n - 1])
+        held = rows[n - 1 :], first[n - 1 :], edge[n - 1 :]
     if held is not None:
-        held["_edge"] = True
-        yield held
+        yield marked(*held[:2], np.ones(1, bool))
 
 
 def _sorted_runs(docs: DataFrame, ctx: RunContext, id_col: str, text_col: str, keep: str, columns: list[str]) -> DataFrame:
@@ -66,7 +70,7 @@ def _sorted_runs(docs: DataFrame, ctx: RunContext, id_col: str, text_col: str, k
     ).drop("_head")
     schema = T.StructType([f for f in ordered.schema if f.name != "_content"])
     schema = schema.add("_first", T.BooleanType()).add("_edge", T.BooleanType()).add("_part", T.IntegerType())
-    runs = ctx.materialize(ordered.mapInPandas(_mark_runs, schema), "content-runs")
+    runs = ctx.materialize(ordered.mapInArrow(_mark_runs, schema), "content-runs")
     starts = runs.filter("_edge").groupBy("_sha256").agg(F.min("_part").alias("_start"))
     return runs.join(F.broadcast(starts), "_sha256", "left").withColumn(
         "kept", F.col("_first") & (F.col("_start").isNull() | (F.col("_part") <= F.col("_start")))
@@ -104,6 +108,7 @@ def drop_equal_texts(
     docs: DataFrame, ctx: RunContext, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
 ) -> DataFrame:
     """The rows that ``content_groups`` keeps, with all their columns."""
-    docs = without(docs, *_WORK, "kept", "_start")
-    runs = _sorted_runs(docs, ctx, id_col, text_col, keep, docs.columns)
-    return runs.filter("kept").select(*docs.columns)
+    names = {c: f"c{k}" for k, c in enumerate(docs.columns)}
+    plain = docs.withColumnsRenamed(names)  # no column of the table has a name used here
+    runs = _sorted_runs(plain, ctx, names[id_col], names[text_col], keep, plain.columns)
+    return runs.filter("kept").select(*[F.col(short).alias(name) for name, short in names.items()])

@@ -31,7 +31,7 @@ from carelake.llm.text import mix, whole_text, words
 RATES = tuple(3 + k // 8 for k in range(64))
 
 _COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-_SCHEMA = """doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary,
+_SCHEMA = """doc_id string, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary,
 near_edited double, near_next double"""
 
 
@@ -119,15 +119,15 @@ def compare_with_edits(
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["id"], batch["content"]):
-                following = (None if pd.isna(doc_id) else int(doc_id), text, make(text))
+                following = (doc_id, text, make(text))
                 if one is not None:
                     out.append((*_compare(make, one, following), 1 if first else 0, one[1] if first else None))
                     first = False
                 one = following
-            yield pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=columns)
         if one is not None:
             edge = (one[0], len(one[1]), None, None, None, None, None, 3 if first else 2, one[1])
-            yield pd.DataFrame([edge], columns=columns).astype({"doc_id": "Int64"})
+            yield pd.DataFrame([edge], columns=columns)
 
     def between(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Finish the last row of each partition with the first of the next."""
@@ -135,20 +135,22 @@ def compare_with_edits(
         for batch in batches:
             out = []
             for doc_id, text, edge in zip(batch["doc_id"], batch["edge_text"], batch["edge"]):
-                row = (None if pd.isna(doc_id) else int(doc_id), text, make(text))
+                row = (doc_id, text, make(text))
                 start = start or row
                 if waiting is not None and edge != 2:
                     out.append(_compare(make, waiting, row))
                     waiting = None
                 if edge != 1:
                     waiting = row
-            yield pd.DataFrame(out, columns=_COLUMNS).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=_COLUMNS)
         if waiting is not None:
-            yield pd.DataFrame([_compare(make, waiting, start)], columns=_COLUMNS).astype({"doc_id": "Int64"})
+            yield pd.DataFrame([_compare(make, waiting, start)], columns=_COLUMNS)
 
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("content"))
     down = F.col("id").desc_nulls_last()
     ordered = ordered.repartitionByRange(down).sortWithinPartitions(down, "content")
+    # As text, since pandas would turn whole numbers next to a null into inexact ones.
+    ordered = ordered.withColumn("id", F.col("id").cast("string"))
     done = ctx.materialize(
         ordered.mapInPandas(inside, _SCHEMA + ", edge int, edge_text string").withColumn("part", F.spark_partition_id()), "fingerprints"
     )
@@ -156,4 +158,4 @@ def compare_with_edits(
     edges = done.filter("edge > 0").select("part", "edge", "doc_id", "edge_text").repartition(1).sortWithinPartitions("part", "edge")
     result = done.filter("edge < 2").select(*_COLUMNS).unionByName(edges.mapInPandas(between, _SCHEMA))
     texts = {c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")}
-    return result.withColumns(texts).withColumnRenamed("doc_id", id_col)
+    return result.withColumns({"doc_id": F.col("doc_id").cast("long"), **texts}).withColumnRenamed("doc_id", id_col)

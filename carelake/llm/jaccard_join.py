@@ -233,8 +233,11 @@ def near_duplicates(
     Further columns are ignored; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("content"))
-    schema = "id long, n long, digest_a long, digest_b long, least array<long>, common array<long>, times array<long>"
-    profiles = ctx.materialize(texts.mapInPandas(_profile(width, functions, common_share), schema), "profiles")
+    schema = "id string, n long, digest_a long, digest_b long, least array<long>, common array<long>, times array<long>"
+    # As text, since pandas would turn whole numbers next to a null into inexact ones.
+    named = texts.withColumn("id", F.col("id").cast("string"))
+    profiles = named.mapInPandas(_profile(width, functions, common_share), schema)
+    profiles = ctx.materialize(profiles.withColumn("id", F.col("id").cast("long")), "profiles")
 
     # Each of these shingles is in common_share / 2 of the documents at least, which bounds their number.
     n_docs = profiles.count()

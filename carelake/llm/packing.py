@@ -81,7 +81,7 @@ def token_pieces(
     """One row per piece of each document: ``piece``, ``start``, ``length``
     and ``ids_crc32``.  Only documents of more than ``length`` tokens are cut;
     their first piece takes what is left over from full ones."""
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = ByteBpe(vocabulary), np.array([end_id], "<u4").tobytes()
@@ -90,14 +90,15 @@ def token_pieces(
             for doc_id, text in zip(batch["id"], batch["content"]):
                 ids = encode(text) + end
                 n = len(ids) // 4
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
                 start, stop, piece = 0, (n - 1) % length + 1, 0
                 while start < n:
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
                     start, stop, piece = stop, stop + length, piece + 1
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("content")).mapInPandas(cut, schema)
+    # Identifiers pass as text, since pandas would turn whole numbers next to a null into inexact ones.
+    texts = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), whole_text(text_col).alias("content"))
+    return texts.mapInPandas(cut, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_fit(sizes: np.ndarray, order: np.ndarray, bins: np.ndarray, room: list[int]) -> None:

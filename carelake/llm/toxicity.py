@@ -43,7 +43,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col:
     share = min(1.0, max_rows / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
     chosen = chosen.groupBy(id_col).agg(F.max(F.col(label_col).cast("int")).alias("label"))
-    return docs.join(F.broadcast(chosen), id_col)
+    return without(docs, "label").join(F.broadcast(chosen), id_col)
 
 
 def fit_ordinal(x_row: np.ndarray, x_col: np.ndarray, grades: np.ndarray, n_words: int, n_grades: int,
