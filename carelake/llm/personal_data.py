@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.context import RunContext
-from carelake.llm.text import whole_text, without
+from carelake.llm.text import whole_text
 
 _LOCAL = "A-Za-z0-9._%+-"
 #: Kind and pattern.  A match starts where a run of its characters starts, or
@@ -27,6 +27,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
+_WORD = r"[\p{L}\p{N}]++"
 _TERM = r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]++(?=[^\p{L}\p{N}])"
 _SPAN = "struct<start:int,end:int,value:string>"
 
@@ -96,48 +97,50 @@ def _nearby_terms(span: Column) -> Column:
     return F.concat(before, after)
 
 
-def revealing_terms(
-    docs: DataFrame,
-    found: DataFrame,
-    text_col: str = "text",
-    min_disclosure: float = 0.8,
-    min_values: int = 10,
-    min_share: float = 0.001,
-) -> list[str]:
-    """Terms that disclose protected data, from the spans found in ``docs``.
-
-    A term must stand next to at least ``min_values`` different values and a
-    share ``min_share`` of all of them, so that copies of one document prove
-    nothing.  The share also bounds the list at (terms in a window) /
-    ``min_share``, whatever the size of the corpus.
+def _words(text: Column) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda w: F.lower(w)))
+
+
+def revealing_terms(found: DataFrame, min_disclosure: float = 0.8, min_texts: int = 2) -> DataFrame:
+    """Table of the terms that disclose protected data.
+
+    ``found`` has ``row``, ``text`` and the ``spans`` of its patterns.  A term
+    must stand next to data in ``min_texts`` different texts: any rare word of
+    a single text, however often copied, would seem to disclose its data.  The
+    number does not depend on the size of the corpus.
     """
-    near = found.select("row", F.explode("spans").alias("s")).select(
-        "row", F.xxhash64("s.value").alias("value"), F.explode(F.array_distinct(F.transform(_nearby_terms(F.col("s")), lambda t: t["value"]))).alias("term")
+    nearby = F.flatten(F.transform("spans", lambda s: F.transform(_nearby_terms(s), lambda t: t["value"])))
+    near = (
+        found.filter(F.size("spans") > 0)
+        .select(F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(nearby)).alias("term"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("near"), F.count_distinct("digest").alias("texts"))
+        .filter(F.col("texts") >= min_texts)
     )
     whole = found.agg(F.count(F.lit(1)).alias("docs"), F.count(F.when(F.size("spans") > 0, 1)).alias("holders")).first()
-    values = found.select(F.explode("spans.value").alias("v")).distinct().count()
     if not whole["holders"] or whole["holders"] == whole["docs"]:
-        return []
-    support = near.distinct().groupBy("term", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("term").agg(F.count(F.lit(1)).alias("values"))
-    support = support.filter(F.col("values") >= max(min_values, min_share * values)).select("term")
-    holders = near.join(F.broadcast(support), "term").select("term", "row").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near"))
-    terms = F.array_distinct(F.split(F.lower(whole_text(text_col)), r"[^\p{L}\p{N}]+"))
-    everywhere = (
-        docs.select(F.explode(terms).alias("term")).join(F.broadcast(support), "term").groupBy("term").agg(F.count(F.lit(1)).alias("all"))
-    )
+        return near.select("term").filter(F.lit(False))
+    everywhere = found.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("all"))
     share = whole["holders"] / whole["docs"]
     told = F.log(F.least(F.lit(1.0), F.col("near") / F.col("all")) / share) / F.log(F.lit(1 / share))
-    return [r["term"] for r in everywhere.join(holders, "term").filter(told >= min_disclosure).select("term").orderBy("term").collect()]
+    return near.join(everywhere, "term").filter(told >= min_disclosure).select("term")
 
 
-def _with_terms(spans: Column, terms: list[str]) -> Column:
+def _with_known_terms(found: DataFrame, ctx: RunContext) -> DataFrame:
+    """Add ``known``, the revealing terms in each text; null if it has none."""
+    terms = ctx.materialize(revealing_terms(found), "revealing-terms")
+    held = found.select("row", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term")
+    return found.join(held.groupBy("row").agg(F.collect_list("term").alias("known")), "row", "left")
+
+
+def _with_terms(spans: Column, known: Column) -> Column:
     """Add the revealing terms next to the spans, and order all by place."""
     plain = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    if terms:
-        known = F.array(*[F.lit(t) for t in terms])
-        near = F.flatten(F.transform(spans, lambda s: F.filter(_nearby_terms(s), lambda t: F.array_contains(known, t["value"]))))
-        free = F.filter(near, lambda t: ~F.exists(spans, lambda s: (t["start"] < s["end"]) & (t["end"] > s["start"])))
-        plain = F.concat(plain, F.transform(free, lambda t: F.struct(t["start"].alias("start"), F.lit("term").alias("kind"), t["end"].alias("end"))))
+    near = F.flatten(F.transform(spans, lambda s: F.filter(_nearby_terms(s), lambda t: F.array_contains(known, t["value"]))))
+    free = F.filter(near, lambda t: ~F.exists(spans, lambda s: (t["start"] < s["end"]) & (t["end"] > s["start"])))
+    terms = F.transform(free, lambda t: F.struct(t["start"].alias("start"), F.lit("term").alias("kind"), t["end"].alias("end")))
+    plain = F.when(known.isNull(), plain).otherwise(F.concat(plain, terms))
     rank = lambda s: F.array_position(F.array(*[F.lit(k) for k in KINDS]), s["kind"]).cast("int")
     keyed = F.transform(plain, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     return F.array_sort(F.array_distinct(keyed))
@@ -150,24 +153,24 @@ def find_personal_data(docs: DataFrame, ctx: RunContext, id_col: str = "doc_id",
     Null and empty texts have no spans.  Rows with one identifier are searched
     each by itself; further columns are ignored.
     """
+    text = whole_text(text_col)
     found = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), personal_spans(whole_text(text_col)).alias("spans")
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"), personal_spans(text).alias("spans")
     )
-    found = ctx.materialize(found, "personal-spans")
-    terms = revealing_terms(docs, found, text_col)
-    return found.select(F.col("id").alias(id_col), _with_terms(F.col("spans"), terms).alias("spans"))
+    found = _with_known_terms(ctx.materialize(found, "personal-spans"), ctx)
+    return found.select(F.col("id").alias(id_col), _with_terms(F.col("spans"), F.col("known")).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, ctx: RunContext, text_col: str = "text") -> DataFrame:
     """All rows and columns, with each span of the text replaced by its kind
     in brackets ([EMAIL]) and revealing terms removed.  Null stays null."""
     text = whole_text(text_col)
-    found = ctx.materialize(
-        docs.select(F.monotonically_increasing_id().alias("row"), personal_spans(text).alias("spans")), "personal-spans"
-    )
-    terms = revealing_terms(docs, found, text_col)
-    # Stored as a column first, so that the search for terms does not repeat the one for patterns.
-    source = without(docs, "_spans").withColumn("_spans", personal_spans(text)).withColumn("_spans", _with_terms(F.col("_spans"), terms))
+    found = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"), personal_spans(text).alias("spans"))
+    found = ctx.materialize(found, "personal-spans").withColumn("text", whole_text(F.col("doc")[text_col]))
+    found = _with_known_terms(found, ctx)
+    # A column of its own, so that the terms are not searched again for each use.
+    found = found.select("doc", "text", _with_terms(F.col("spans"), F.col("known")).alias("spans"))
+    text = F.col("text")
     start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("at"))
 
     def step(done: Column, s: Column) -> Column:
@@ -179,5 +182,5 @@ def mask_personal_data(docs: DataFrame, ctx: RunContext, text_col: str = "text")
     def finish(done: Column) -> Column:
         return F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
 
-    masked = F.aggregate("_spans", start, step, finish)
-    return source.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(F.col(text_col))).drop("_spans")
+    masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(F.col("doc")[text_col])
+    return found.select(F.col("doc").withField(text_col, masked).alias("doc")).select("doc.*")

@@ -201,6 +201,19 @@ def test_masked_texts_differ_only_at_the_spans(spark, folder, texts):
         assert (got[i]["text"] or "") == out + t[at:]
 
 
+def test_terms_next_to_data_of_few_texts_are_removed(spark):
+    """A name next to one person's address, and an employer next to three."""
+    texts = [  # made up for this test
+        "write to Jane at j@x.org today", "ask Jane (j@x.org) first", "Acme staff: k@x.org", "from Acme: l@x.org", "Acme has m@x.org",
+        *["only copied n@x.org"] * 3, *[f"write to ask staff first today from text {i} has" for i in range(60)],
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = result(mask_personal_data(docs, RunContext.for_session(spark, "few")))
+    assert [got[i]["text"] for i in range(6)] == [
+        "write to  at [EMAIL] today", "ask  ([EMAIL]) first", " staff: [EMAIL]", "from : [EMAIL]", " has [EMAIL]", "only copied [EMAIL]",
+    ]
+
+
 def test_piece_round_trip(spark, folder, texts):
     got = result(jobs.piece_round_trip(spark, folder))
     assert {i for i, r in got.items() if not r["same_text"]} == {i for i, t in texts.items() if "▁" in t}
