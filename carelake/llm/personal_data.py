@@ -6,11 +6,13 @@ still tells the reader what stood there.  Co-occurrence over the corpus
 measures this.  The presence of protected data in a document carries
 log(1/P(data)) of information; a term next to it reveals
 log(P(data|term)/P(data)).  Terms that reveal more than a set share are
-removed too.  All steps are DataFrame operations.
+removed too, wherever they stand in any text.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ _TERM = r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]++(?=[^\p{L}\p{N}])"
 _SPAN = "struct<start:int,end:int,value:string>"
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """All matches with their places, in code points and end exclusive."""
+def _located(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+    """All matches, or those to ``keep``, with their places, in code points
+    and end exclusive."""
     pieces = F.struct(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
 
     def places(x: Column) -> Column:
@@ -44,7 +47,10 @@ def _located(text: Column, pattern: str) -> Column:
             begin = done["at"] + F.length(s["gap"])
             end = begin + F.length(s["hit"])
             span = F.struct(begin.alias("start"), end.alias("end"), s["hit"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+            found = F.concat(done["found"], F.array(span))
+            if keep:
+                found = F.when(keep(s["hit"]), found).otherwise(done["found"])
+            return F.struct(end.alias("at"), found.alias("found"))
 
         return F.aggregate(steps, start, step, lambda done: done["found"])
 
@@ -88,13 +94,12 @@ def personal_spans(text: Column, window: int = 48) -> Column:
 
 
 def _nearby_terms(span: Column) -> Column:
-    """Words around a match with their places in the text."""
-    first = span["start"] - F.length(span["before"])
-    before = F.transform(_located(F.concat(span["before"], F.lit(" ")), _TERM), lambda t: F.struct(
-        (t["start"] + first).alias("start"), (t["end"] + first).alias("end"), F.lower(t["value"]).alias("value")))
-    after = F.transform(_located(F.concat(F.lit(" "), span["after"]), _TERM), lambda t: F.struct(
-        (t["start"] + span["end"] - 1).alias("start"), (t["end"] + span["end"] - 1).alias("end"), F.lower(t["value"]).alias("value")))
-    return F.concat(before, after)
+    """Whole words around a match in lower case.  A word that goes on into the
+    match, or beyond the text around it, is none."""
+    before = F.concat(span["before"], F.substring(span["value"], 1, 1))
+    after = F.concat(F.substring(span["value"], -1, 1), span["after"])
+    around = F.concat(*[F.regexp_extract_all(part, F.lit(_TERM), F.lit(0)) for part in (before, after)])
+    return F.transform(around, lambda w: F.lower(w))
 
 
 def _words(text: Column) -> Column:
@@ -110,7 +115,7 @@ def revealing_terms(found: DataFrame, min_disclosure: float = 0.8, min_texts: in
     a single text, however often copied, would seem to disclose its data.  The
     number does not depend on the size of the corpus.
     """
-    nearby = F.flatten(F.transform("spans", lambda s: F.transform(_nearby_terms(s), lambda t: t["value"])))
+    nearby = F.flatten(F.transform("spans", _nearby_terms))
     near = (
         found.filter(F.size("spans") > 0)
         .select(F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(nearby)).alias("term"))
@@ -134,11 +139,11 @@ def _with_known_terms(found: DataFrame, ctx: RunContext) -> DataFrame:
     return found.join(held.groupBy("row").agg(F.collect_list("term").alias("known")), "row", "left")
 
 
-def _with_terms(spans: Column, known: Column) -> Column:
-    """Add the revealing terms next to the spans, and order all by place."""
+def _with_terms(text: Column, spans: Column, known: Column) -> Column:
+    """Add every place of the known terms outside the spans, and order all by place."""
     plain = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    near = F.flatten(F.transform(spans, lambda s: F.filter(_nearby_terms(s), lambda t: F.array_contains(known, t["value"]))))
-    free = F.filter(near, lambda t: ~F.exists(spans, lambda s: (t["start"] < s["end"]) & (t["end"] > s["start"])))
+    places = _located(text, _WORD, lambda w: F.array_contains(known, F.lower(w)))
+    free = F.filter(places, lambda t: ~F.exists(spans, lambda s: (t["start"] < s["end"]) & (t["end"] > s["start"])))
     terms = F.transform(free, lambda t: F.struct(t["start"].alias("start"), F.lit("term").alias("kind"), t["end"].alias("end")))
     plain = F.when(known.isNull(), plain).otherwise(F.concat(plain, terms))
     rank = lambda s: F.array_position(F.array(*[F.lit(k) for k in KINDS]), s["kind"]).cast("int")
@@ -158,7 +163,7 @@ def find_personal_data(docs: DataFrame, ctx: RunContext, id_col: str = "doc_id",
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"), personal_spans(text).alias("spans")
     )
     found = _with_known_terms(ctx.materialize(found, "personal-spans"), ctx)
-    return found.select(F.col("id").alias(id_col), _with_terms(F.col("spans"), F.col("known")).alias("spans"))
+    return found.select(F.col("id").alias(id_col), _with_terms(F.col("text"), F.col("spans"), F.col("known")).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, ctx: RunContext, text_col: str = "text") -> DataFrame:
@@ -169,7 +174,7 @@ def mask_personal_data(docs: DataFrame, ctx: RunContext, text_col: str = "text")
     found = ctx.materialize(found, "personal-spans").withColumn("text", whole_text(F.col("doc")[text_col]))
     found = _with_known_terms(found, ctx)
     # A column of its own, so that the terms are not searched again for each use.
-    found = found.select("doc", "text", _with_terms(F.col("spans"), F.col("known")).alias("spans"))
+    found = found.select("doc", "text", _with_terms(F.col("text"), F.col("spans"), F.col("known")).alias("spans"))
     text = F.col("text")
     start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("at"))
 

@@ -214,6 +214,20 @@ def test_terms_next_to_data_of_few_texts_are_removed(spark):
     ]
 
 
+def test_revealing_terms_are_removed_from_whole_texts(spark):
+    """Also far from any data, and from texts without data."""
+    far = "word " * 30
+    texts = [  # made up for this test
+        *[f"ACME mail: a{i}@x.org {far}" for i in range(30)], f"b@x.org {far}Acme, acme", "é Acme, word",
+        *[f"mail with word {i}" for i in range(400)],
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = result(find_personal_data(docs, RunContext.for_session(spark, "far")))
+    assert [(s["kind"], s["start"], s["end"]) for s in spans[30]["spans"]] == [("email", 0, 7), ("term", 158, 162), ("term", 164, 168)]
+    got = result(mask_personal_data(docs, RunContext.for_session(spark, "far")))
+    assert [got[i]["text"] for i in (0, 30, 31, 32)] == [f" mail: [EMAIL] {far}", f"[EMAIL] {far}, ", "é , word", "mail with word 0"]
+
+
 def test_piece_round_trip(spark, folder, texts):
     got = result(jobs.piece_round_trip(spark, folder))
     assert {i for i, r in got.items() if not r["same_text"]} == {i for i, t in texts.items() if "▁" in t}
