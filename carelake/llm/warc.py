@@ -1,12 +1,14 @@
 """Web archives: writing records with Spark, and a reader that salvages.
 
-Records follow WARC 1.1.  Spark's text writer ends each record with two line
-breaks, as the format asks, so archives go to any file system Spark can write
-and a lost executor leaves no half-written file behind.
+Records follow WARC 1.1, each in a gzip member of its own, so that damage to
+one leaves the others readable.  Spark's text writer stores them, so archives
+go to any file system Spark can write and a lost executor leaves no
+half-written file behind.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -16,6 +18,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from carelake.llm.text import whole_text
 
@@ -40,6 +43,21 @@ def _one_line(value: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(value, "\n", "%0A"), r"[\x00-\x20]", "%20")
 
 
+@F.pandas_udf(BinaryType())
+def _member(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member without its last byte, which is zero.
+
+    That byte is the highest of the record's size.  From 16 MB on it may differ
+    from zero; an empty member then follows.
+    """
+
+    def pack(record: bytes) -> bytes:
+        data = gzip.compress(record, 6, mtime=0)
+        return (data if data[-1] == 0 else data + gzip.compress(b"", mtime=0))[:-1]
+
+    return records.map(pack)
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -91,16 +109,29 @@ def write_archives(
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(_END),
     )
+    record = F.concat(head, block, F.lit(_END)).cast("binary")
     (
         rows.join(first, "digest", "left")
-        .select(F.concat(head, block).alias("value"))
-        .write.option("lineSep", _END)
+        .select(_member(record).cast("string").alias("value"))
+        .write.option("lineSep", "\0")  # the last byte of each member
         .option("maxRecordsPerFile", records_per_file)
-        .option("compression", "gzip")
+        .option("compression", "none")
         .text(path)
     )
 
 
+def _until_damage(member: zlib._Decompress, chunk: bytes) -> bytes:
+    """What a damaged chunk gives up to the damage: a failing call returns
+    nothing, so each byte has a call of its own."""
+    plain = bytearray()
+    try:
+        for k in range(len(chunk)):
+            plain += member.decompress(chunk[k : k + 1])
+    except zlib.error:
+        pass
+    return bytes(plain)
+
+
 def _unpacked(data: bytes, step: int = 1 << 16) -> Iterator[tuple[int, int, bytes | None]]:
     """(offset, size, bytes) of each gzip member, of a damaged one as far as
     it can be read; None for bytes that belong to no member."""
@@ -109,14 +140,16 @@ def _unpacked(data: bytes, step: int = 1 << 16) -> Iterator[tuple[int, int, byte
         plain, end = bytearray(), 0
         if data.startswith(_MEMBER, at):
             member = zlib.decompressobj(31)
-            try:
-                for k in range(at, len(data), step):
+            for k in range(at, len(data), step):
+                before = member.copy()
+                try:
                     plain += member.decompress(data[k : k + step])
-                    if member.eof:
-                        end = min(k + step, len(data)) - len(member.unused_data)
-                        break
-            except zlib.error:
-                pass
+                except zlib.error:
+                    plain += _until_damage(before, data[k : k + step])
+                    break
+                if member.eof:
+                    end = min(k + step, len(data)) - len(member.unused_data)
+                    break
         if end or _START.search(plain):
             if bad < at:
                 yield bad, at - bad, None

@@ -12,7 +12,7 @@ from carelake.llm.jaccard_join import candidate_pairs, bitmap, join_group, linke
 from carelake.llm.packing import evolve
 from carelake.llm.pieces import PieceCodec
 from carelake.llm.toxicity import fit_ordinal
-from carelake.llm.warc import salvage
+from carelake.llm.warc import salvage, write_archives
 
 
 def record(k: int, payload: bytes) -> bytes:
@@ -46,6 +46,33 @@ def test_salvage_goes_on_after_damage(pack):
     assert list(salvage(b"")) == [] and [r.type for r in salvage(noise)] == ["gap"]
 
 
+def test_salvage_reads_a_damaged_member_up_to_the_damage():
+    """One byte of a member with many records is changed on purpose."""
+    rng = np.random.default_rng(2)
+    payloads = [rng.integers(97, 123, 400).astype(np.uint8).tobytes() for _ in range(200)]
+    data = bytearray(gzip.compress(b"".join(record(k, p) for k, p in enumerate(payloads))))
+    data[-2000:-1990] = b"\xff" * 10
+    found = [r.payload for r in salvage(bytes(data)) if r.type != "gap"]
+    assert len(found) > 180 and found == payloads[: len(found)]
+
+
+def test_each_archived_record_is_a_member(spark, tmp_path):
+    """Damage to one record, made on purpose, leaves all others; one record is over 16 MB."""
+    texts = [f"page {k} " * 50 for k in range(20)] + ["é" * 9_000_000]
+    pages = spark.createDataFrame([(k, "http://x/", t) for k, t in enumerate(texts)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), str(tmp_path / "warc"))
+    got = []
+    for file in (tmp_path / "warc").glob("part-*"):
+        data = file.read_bytes()
+        assert gzip.decompress(data).count(b"WARC/1.1\r\n") == len({r.offset for r in salvage(data)})
+        broken = bytearray(data)
+        broken[12:40] = b"\xee" * 28
+        whole, left = ([r.payload.decode() for r in salvage(bytes(d)) if r.type != "gap"] for d in (data, broken))
+        assert left == whole[1:]
+        got += whole
+    assert sorted(got) == sorted(texts)
+
+
 def test_signature_tree_loses_no_link():
     rng = np.random.default_rng(5)
     sets = []
