@@ -64,11 +64,19 @@ def subset_parts(terms: np.ndarray) -> np.ndarray:
 def fingerprint(text: str, lexicon: np.ndarray, parts: np.ndarray) -> np.ndarray:
     """One 16-bit hash per subset of the lexicon, 0 where the text has no term
     in it.  A text without lexicon terms uses all its words; one without words
-    is hashed whole."""
+    is hashed whole.  If no subset holds any of these terms, all of them
+    together are hashed for each subset."""
     terms = term_hashes(set(words(text)))
     at = np.searchsorted(lexicon, terms)
     at = at[lexicon[np.minimum(at, len(lexicon) - 1)] == terms] if len(lexicon) else at[:0]
-    chosen = parts[at] if len(at) else subset_parts(terms if len(terms) else term_hashes([b"\0" + text.encode("utf-8", "replace")]))
+    if len(at):
+        terms, chosen = lexicon[at], parts[at]
+    else:
+        terms = terms if len(terms) else term_hashes([b"\0" + text.encode("utf-8", "replace")])
+        chosen = subset_parts(terms)
+    if not chosen.any():
+        together = np.full(len(RATES), xxhash.xxh3_64_intdigest(terms.tobytes()), np.uint64)
+        chosen = mix(together + np.arange(len(RATES), dtype=np.uint64))[None] >> np.uint64(32) | np.uint64(1)
     total = chosen.sum(0, dtype=np.uint32)
     return np.where(chosen.any(0), total % np.uint32(65535) + np.uint32(1), 0).astype(">u2")
 

@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 
+from carelake.llm.imatch import fingerprint, likeness, subset_parts, term_hashes
 from carelake.llm.jaccard_join import candidate_pairs, bitmap, join_group, linked
 from carelake.llm.packing import evolve
 from carelake.llm.pieces import PieceCodec
@@ -73,6 +74,19 @@ def test_each_archived_record_is_a_member(spark, tmp_path):
     assert sorted(got) == sorted(texts)
 
 
+def test_texts_outside_all_subsets_have_own_fingerprints():
+    terms = [f"term{i}" for i in range(300)]
+    lexicon = term_hashes([t.encode() for t in terms])
+    parts = subset_parts(lexicon)
+    assert not parts.any(1).all()  # some terms are in no subset
+    for known in ((lexicon, parts), (lexicon[:0], parts[:0])):
+        prints = [fingerprint(t, *known) for t in terms]
+        assert all(p.any() for p in prints) and len({p.tobytes() for p in prints}) == len(terms)
+        outside = [fingerprint(terms[i], *known) for i in range(300) if not subset_parts(term_hashes([terms[i].encode()])).any()]
+        assert len(outside) > 1 and all(likeness(a, b) < 0.1 for a, b in zip(outside, outside[1:]))
+        assert likeness(outside[0], outside[0]) == 1
+
+
 def test_signature_tree_loses_no_link():
     rng = np.random.default_rng(5)
     sets = []
