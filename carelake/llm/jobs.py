@@ -18,6 +18,7 @@ from carelake.llm.personal_data import PATTERNS, find_personal_data
 from carelake.llm.pieces import recode_pieces
 from carelake.llm.site_quality import site_quality
 from carelake.llm.text import whole_text
+from carelake.llm.token_counts import with_token_counts
 from carelake.llm.toxicity import score_toxicity, train_toxicity
 from carelake.llm.warc import read_archives, write_archives
 
@@ -108,3 +109,14 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("coded.ids").cast("long").alias("n_pieces"), F.xxhash64("coded.ids").alias("ids_hash"),
         (F.col("coded.text") == F.col("text")).alias("same_text"),
     )
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """Tokens of every document, and whether they are more than ``limit``."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = with_token_counts(docs, tokenizer_file("word_bpe_49k.json"))
+    n_tokens = F.element_at("token_counts", -1).cast("long")
+    return counted.select(
+        "doc_id", F.octet_length(whole_text("text")).cast("long").alias("n_bytes"),
+        n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"),
+    )
