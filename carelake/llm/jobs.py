@@ -15,6 +15,7 @@ from carelake.llm.jaccard_join import near_duplicates
 from carelake.llm.license_scan import scan_licenses
 from carelake.llm.packing import pack_documents
 from carelake.llm.personal_data import PATTERNS, find_personal_data
+from carelake.llm.phrases import collocations
 from carelake.llm.pieces import recode_pieces
 from carelake.llm.site_quality import site_quality
 from carelake.llm.text import whole_text
@@ -120,3 +121,8 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFra
         "doc_id", F.octet_length(whole_text("text")).cast("long").alias("n_bytes"),
         n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"), RunContext.for_session(spark, "phrases"))
