@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from carelake.llm.text import hash_words, mix, whole_text
 
 MAX_WORDS = 4
 FILTER_BITS = 27  # a bitmap of 16 MB
-BATCH_BYTES = 8 << 20
-KNOWN_WORDS = 1 << 20  # whose hashes a worker keeps
+BATCH_BYTES = 2 << 20
+KNOWN_WORDS = 1 << 18  # whose hashes a worker keeps
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes(32 if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -73,7 +74,7 @@ class _Runs:
         known = len(codes)
         self.codes = np.fromiter(map(codes.__getitem__, self.words), np.int64, len(self.words))
         if len(codes) > known:
-            hashes[0] = np.concatenate([hashes[0], hash_words(list(codes)[known:])])
+            hashes[0] = np.concatenate([hashes[0], hash_words(list(islice(codes, known, None)))])
         self.lang = mix(hash_words(langs))  # else a word that equals its language would cancel it
         self.n_words = np.diff(np.append(self.first, len(self.words)))
         values = hashes[0][self.codes]
