@@ -22,10 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +34,7 @@ from carelake.llm.text import hash_words, mix, whole_text
 
 MAX_WORDS = 4
 FILTER_BITS = 27  # a bitmap of 16 MB
-BATCH_BYTES = 2 << 20
-KNOWN_WORDS = 1 << 18  # whose hashes a worker keeps
+BATCH_BYTES = 1 << 20
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes(32 if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -61,7 +60,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 class _Runs:
     """The words of a batch of texts, and fingerprints of runs of them."""
 
-    def __init__(self, texts: list[bytes], langs: list[bytes], codes: _Codes, hashes: list[np.ndarray]):
+    def __init__(self, texts: list[bytes], langs: list[bytes]):
         joined = b"\n".join(texts) + b"\n"
         self.words = joined.translate(_FOLD).split()
         raw = np.frombuffer(joined, np.uint8)
@@ -71,13 +70,11 @@ class _Runs:
         ends = np.cumsum([len(t) + 1 for t in texts])
         self.doc = np.searchsorted(ends, starts, side="right")
         self.first = np.searchsorted(self.doc, np.arange(len(texts)))  # each text's first word
-        known = len(codes)
+        codes = _Codes()
         self.codes = np.fromiter(map(codes.__getitem__, self.words), np.int64, len(self.words))
-        if len(codes) > known:
-            hashes[0] = np.concatenate([hashes[0], hash_words(list(islice(codes, known, None)))])
         self.lang = mix(hash_words(langs))  # else a word that equals its language would cancel it
         self.n_words = np.diff(np.append(self.first, len(self.words)))
-        values = hashes[0][self.codes]
+        values = hash_words(list(codes))[self.codes]
         self.sums = [self._prefix(values, base) for base in (_BASE, _MARK_BASE)]
 
     @staticmethod
@@ -106,14 +103,16 @@ class _Runs:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows with about BATCH_BYTES of text; only their texts become Python objects."""
     for batch in batches:
-        texts = batch.column("text").cast(pa.binary()).to_pylist()
-        start = size = 0
-        for k, text in enumerate(texts):
-            size += len(text)
-            if size >= BATCH_BYTES or k + 1 == len(texts):
-                yield batch.slice(start, k + 1 - start), texts[start : k + 1]
-                start, size = k + 1, 0
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            done = sizes[start - 1] if start else 0
+            stop = max(int(np.searchsorted(sizes, done + BATCH_BYTES)), start + 1)
+            rows = batch.slice(start, stop - start)
+            yield rows, rows.column("text").cast(pa.binary()).to_pylist()
+            start = stop
 
 
 def _in(bitmap: np.ndarray, gram: np.ndarray) -> np.ndarray:
@@ -144,11 +143,8 @@ def _counted(docs: DataFrame, lengths: tuple[int, ...], parts: np.ndarray | None
     keep = np.uint64((1 << 64) - (1 << (64 - bits)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, hashes = _Codes(), [np.zeros(0, np.uint64)]
         for rows, texts in _blocks(batches):
-            if len(codes) > KNOWN_WORDS:
-                codes, hashes = _Codes(), [np.zeros(0, np.uint64)]
-            runs = _Runs(texts, [x.encode() for x in rows.column("lang").to_pylist()], codes, hashes)
+            runs = _Runs(texts, [x.encode() for x in rows.column("lang").to_pylist()])
             if shared is not None:
                 part = lengths[0] - 1
                 at = np.arange(max(len(runs.words) - part + 1, 0))
@@ -191,7 +187,7 @@ def _read_phrases(docs: DataFrame, grams: DataFrame, bits: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _blocks(batches):
             langs = rows.column("lang").to_pylist()
-            runs = _Runs(texts, [x.encode() for x in langs], _Codes(), [np.zeros(0, np.uint64)])
+            runs = _Runs(texts, [x.encode() for x in langs])
             lists = rows.column("grams")
             doc = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
             n_words, gram, mark, n, place = (c.to_numpy() for c in lists.flatten().flatten())
