@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelake.context import RunContext
 from carelake.operators.history import consecutive_changes, version_intervals
 from carelake.operators.identity import connected_components
-from carelake.plans import gold, reports
+from carelake.plans import gold, monitoring, persons, reports
 from carelake.plans import model as model_plans
 from carelake.plans.bronze import bronze_ingest
 from carelake.plans.layers import SilverTables, silver_from_feeds
@@ -430,3 +430,63 @@ def readmission_feature_importance(spark: SparkSession, feed_dir: str) -> DataFr
 def lab_test_name_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw lab test spellings per normalised name over the current lab rows."""
     return reports.lab_test_name_variants(_current(spark, feed_dir, "lab_results"))
+
+
+# ------------------------------------------------------- persons over time
+
+
+def readmissions_from_stays(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each stay's next stay and a check of the delivered readmission label."""
+    _, s = _silver(spark, feed_dir, "next-stays")
+    return persons.readmissions_from_stays(s.patients)
+
+
+def care_episodes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stays that overlap or follow within a day, as one episode each."""
+    _, s = _silver(spark, feed_dir, "care-episodes")
+    return persons.care_episodes(s.patients)
+
+
+def patient_timeline(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every dated event of each person in order of time."""
+    ctx, s = _silver(spark, feed_dir, "timeline")
+    patients = ctx.materialize(s.patients, "patients")
+    return persons.patient_timeline(patients, s.diagnoses, s.lab_results, s.medications, ctx.materialize)
+
+
+def drugs_at_lab_reading(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Drugs a person was taking on the day of each lab reading."""
+    ctx, s = _silver(spark, feed_dir, "drugs-at-reading")
+    return persons.drugs_at_lab_reading(ctx.materialize(s.patients, "patients"), s.lab_results, s.medications)
+
+
+def gold_feature_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distance of each month's gold features from those of the baseline year."""
+    ctx, s, g = _gold(spark, feed_dir, "feature-drift")
+    return monitoring.gold_feature_drift(g, s.patients, ctx)
+
+
+def lab_fences_by_arrival_day(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Lab fences as they stood after each day of arrivals: all days but the
+    newest are loaded first, then the newest is added to the stored sketches."""
+    ctx = _ctx(spark, "lab-fence-history")
+    labs = read_feed(spark, feed_dir, "lab_results")
+    newest = F.lit(labs.agg(F.to_date(F.max("received_at"))).first()[0])
+    history = monitoring.LabFenceHistory(ctx, ctx.path("gold", "lab_fence_sketches"))
+    history.add(labs.filter(F.to_date("received_at") < newest))
+    history.add(labs.filter(F.to_date("received_at") == newest))
+    return history.fences()
+
+
+def patients_shared_between_months(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Persons admitted in both of any two months, from stored monthly sketches."""
+    ctx, s = _silver(spark, feed_dir, "shared-patients")
+    path = ctx.path("gold", "monthly_persons")
+    table_overwrite(monitoring.monthly_person_sketches(s.patients), path, label=path)
+    return monitoring.patients_shared_between_months(table_scan(spark, path))
+
+
+def frequent_diagnosis_sets(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Diagnoses that often occur together in one stay."""
+    ctx, s = _silver(spark, feed_dir, "diagnosis-sets")
+    return monitoring.frequent_diagnosis_sets(s.patients, s.diagnoses, ctx)

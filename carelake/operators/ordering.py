@@ -26,6 +26,7 @@ def global_running_sum(
     weight: Column | str,
     out: str,
     materialize: Materialize,
+    sum_type: str = "long",
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows up to and including
     this one in ``order_by`` order (order keys should be unique).
@@ -35,19 +36,19 @@ def global_running_sum(
     """
     weight_c = F.col(weight) if isinstance(weight, str) else weight
     numbered = (
-        df.withColumn("_w", weight_c.cast("long"))
+        df.withColumn("_w", weight_c.cast(sum_type))
         .orderBy(*order_by)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
     numbered = materialize(numbered, "sorted").withColumn("_part", F.shiftrightunsigned("_rid", _ROW_BITS))
     totals = numbered.groupBy("_part").agg(F.sum("_w").alias("_t"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).cast("long").alias("_off"))
+    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).cast(sum_type).alias("_off"))
     inside = Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         numbered.withColumn("_local", F.sum("_w").over(inside))
         .join(F.broadcast(offsets), "_part")
-        .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
+        .withColumn(out, (F.col("_off") + F.col("_local")).cast(sum_type))
         .drop("_w", "_rid", "_part", "_off", "_local")
     )
 
@@ -64,3 +65,21 @@ def dense_numbering(
     ``dense_rank().over(Window.orderBy(col))`` without the single task.
     """
     return global_running_sum(df, [col], F.lit(1), out, materialize).withColumn(out, F.col(out).cast("int"))
+
+
+def number_within(df: DataFrame, key: str, order_by: Sequence[Column | str], out: str, materialize: Materialize) -> DataFrame:
+    """Number the rows of each ``key`` from 1 in ``order_by`` order.
+
+    Equal to ``row_number()`` over the key, but a key with a large share of all
+    rows is spread over many tasks: the rows are sorted by key and order over
+    all partitions, numbered inside each, and a key that goes on in another
+    partition starts there with the number of its rows before it.
+    """
+    placed = df.orderBy(key, *order_by).withColumn("_rid", F.monotonically_increasing_id())
+    placed = materialize(placed, "sorted").withColumn("_part", F.shiftrightunsigned("_rid", _ROW_BITS))
+    runs = placed.groupBy("_part", key).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1)
+    return placed.join(runs.select("_part", key, "_before"), ["_part", key]).select(
+        *df.columns, (F.col("_rid") + F.col("_before")).cast("long").alias(out)
+    )

@@ -595,6 +595,106 @@ diffs AS (
 SELECT *, CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'cleared' ELSE 'changed' END AS change_kind
 FROM diffs"""
 
+READMISSIONS_FROM_STAYS_SQL = _SILVER_ALL + """,
+next_stays AS (
+  SELECT p.original_patient_id, min_by(n.original_patient_id, (n.admission_date, n.original_patient_id)) AS next_patient_id,
+    min(n.admission_date) AS next_start
+  FROM silver_patients p JOIN silver_patients n
+    ON p.patient_key = n.patient_key AND n.admission_date > p.discharge_date AND n.original_patient_id <> p.original_patient_id
+  GROUP BY p.original_patient_id
+),
+dated AS (
+  SELECT p.original_patient_id, p.patient_key, p.discharge_date, n.next_patient_id,
+    CAST(n.next_start - p.discharge_date AS INTEGER) AS days_to_next,
+    CASE WHEN p.discharge_date IS NULL THEN NULL WHEN n.next_start - p.discharge_date <= 30 THEN 1 ELSE 0 END AS readmitted_by_dates,
+    p.readmitted_30_days
+  FROM silver_patients p LEFT JOIN next_stays n USING (original_patient_id)
+)
+SELECT *, CAST(readmitted_by_dates = readmitted_30_days AS INTEGER) AS label_agrees FROM dated"""
+
+CARE_EPISODES_SQL = _SILVER_ALL + """,
+stays AS (SELECT * FROM silver_patients WHERE discharge_date >= admission_date),
+opened AS (
+  SELECT *, CASE WHEN admission_date <= max(discharge_date) OVER (PARTITION BY patient_key ORDER BY admission_date, original_patient_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1 THEN 0 ELSE 1 END AS opens
+  FROM stays
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY patient_key ORDER BY admission_date, original_patient_id ROWS UNBOUNDED PRECEDING) AS episode_no FROM opened
+),
+episodes AS (
+  SELECT patient_key, CAST(episode_no AS BIGINT) AS episode_no, min(admission_date) AS start_date, max(discharge_date) AS end_date,
+    count(*) AS n_records, min(original_patient_id) AS first_patient_id
+  FROM numbered GROUP BY ALL
+),
+followed AS (
+  SELECT *, CAST(lead(start_date) OVER (PARTITION BY patient_key ORDER BY episode_no) - end_date AS INTEGER) AS days_to_next FROM episodes
+)
+SELECT *, CASE WHEN days_to_next <= 30 THEN 1 ELSE 0 END AS readmitted_within_30_days FROM followed"""
+
+PATIENT_TIMELINE_SQL = _SILVER_ALL + """,
+events AS (
+  SELECT patient_key, admission_date AS event_date, 1 AS place, 'admission' AS event_type, original_patient_id, original_patient_id AS record_id,
+    NULL AS detail, NULL::DOUBLE AS test_value FROM silver_patients
+  UNION ALL SELECT patient_key, discharge_date, 6, 'discharge', original_patient_id, original_patient_id, NULL, NULL FROM silver_patients
+  UNION ALL SELECT patient_key, admission_date, 2, 'diagnosis', original_patient_id, diagnosis_id, diagnosis_code, NULL
+    FROM silver_patients JOIN silver_diagnoses ON patient_id = original_patient_id
+  UNION ALL SELECT patient_key, test_date, 4, 'lab', original_patient_id, lab_id, test_name, test_value
+    FROM silver_patients JOIN silver_labs ON patient_id = original_patient_id
+  UNION ALL SELECT patient_key, start_date, 3, 'medication_start', original_patient_id, medication_id, medication_name, NULL
+    FROM silver_patients JOIN silver_medications ON patient_id = original_patient_id
+  UNION ALL SELECT patient_key, end_date, 5, 'medication_end', original_patient_id, medication_id, medication_name, NULL
+    FROM silver_patients JOIN silver_medications ON patient_id = original_patient_id
+)
+SELECT patient_key, row_number() OVER (PARTITION BY patient_key ORDER BY event_date, place, record_id) AS event_no,
+  event_date, event_type, original_patient_id, record_id, detail, test_value
+FROM events WHERE event_date IS NOT NULL"""
+
+DRUGS_AT_LAB_READING_SQL = _SILVER_ALL + """,
+prescriptions AS (
+  SELECT patient_key, medication_name, start_date, end_date FROM silver_medications JOIN silver_patients ON patient_id = original_patient_id
+  WHERE start_date IS NOT NULL AND medication_name IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)
+)
+SELECT * EXCLUDE (since), CAST(test_date - since AS INTEGER) AS days_since_start FROM (
+  SELECT lab_id, p.patient_key, test_name, test_date, test_value, medication_name, count(medication_name) AS n_prescriptions, min(start_date) AS since
+  FROM silver_labs l JOIN silver_patients p ON l.patient_id = p.original_patient_id
+  LEFT JOIN prescriptions d ON d.patient_key = p.patient_key AND test_date >= start_date AND (end_date IS NULL OR test_date <= end_date)
+  WHERE test_date IS NOT NULL GROUP BY ALL
+)"""
+
+GOLD_FEATURE_DRIFT_SQL = _WITH_GOLD + """,
+admitted AS (
+  SELECT g.*, CASE WHEN year(p.admission_date) = 2023 THEN 'baseline' ELSE strftime(p.admission_date, '%Y-%m') END AS month
+  FROM gold g JOIN silver_patients p USING (original_patient_id) WHERE year(p.admission_date) >= 2023
+),
+long AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, month, CAST({c} AS DOUBLE) AS v FROM admitted" for c in _NUMERIC_GOLD if c not in ("patient_key", "original_patient_id", "target_readmitted_30_days")
+) + """
+),
+sizes AS (SELECT feature, month, count(v) AS n FROM long GROUP BY ALL),
+grid AS (
+  SELECT m.feature, m.month, coalesce(b.n, 0) AS n_baseline, m.n AS n_month
+  FROM sizes m LEFT JOIN sizes b ON b.feature = m.feature AND b.month = 'baseline' WHERE m.month <> 'baseline'
+),
+steps AS (
+  SELECT g.feature, g.month, l.v, sum(CASE WHEN l.month = 'baseline' THEN 1 ELSE 0 END) AS b, sum(CASE WHEN l.month = 'baseline' THEN 0 ELSE 1 END) AS m
+  FROM grid g JOIN long l ON l.feature = g.feature AND l.month IN ('baseline', g.month) WHERE l.v IS NOT NULL GROUP BY ALL
+),
+running AS (
+  SELECT feature, month, sum(b) OVER w AS b, sum(m) OVER w AS m FROM steps WINDOW w AS (PARTITION BY feature, month ORDER BY v)
+)
+SELECT feature, month, n_baseline, n_month,
+  max(CASE WHEN n_baseline > 0 AND n_month > 0 THEN abs(b / n_baseline - m / n_month) END) AS ks_distance
+FROM grid LEFT JOIN running USING (feature, month) GROUP BY ALL"""
+
+PATIENTS_SHARED_BETWEEN_MONTHS_SQL = _SILVER_ALL + """,
+persons AS (SELECT DISTINCT strftime(admission_date, '%Y-%m') AS month, patient_key FROM silver_patients WHERE admission_date IS NOT NULL),
+sizes AS (SELECT month, count(*) AS n FROM persons GROUP BY month),
+shared AS (SELECT a.month AS month_a, b.month AS month_b, count(*) AS n FROM persons a JOIN persons b USING (patient_key) WHERE a.month < b.month GROUP BY ALL)
+SELECT a.month AS month_a, b.month AS month_b, a.n AS n_a, b.n AS n_b, coalesce(s.n, 0) AS n_both
+FROM sizes a JOIN sizes b ON a.month < b.month LEFT JOIN shared s ON s.month_a = a.month AND s.month_b = b.month"""
+
 QUERIES: dict[str, str] = {
     "silver_diagnoses": SILVER_DIAGNOSES_SQL,
     "silver_lab_results": SILVER_LAB_RESULTS_SQL,
@@ -637,4 +737,10 @@ QUERIES: dict[str, str] = {
     "raw_row_dedup": RAW_ROW_DEDUP_SQL,
     "lab_test_name_variants": LAB_TEST_NAME_VARIANTS_SQL,
     "patient_record_corrections": PATIENT_RECORD_CORRECTIONS_SQL,
+    "readmissions_from_stays": READMISSIONS_FROM_STAYS_SQL,
+    "care_episodes": CARE_EPISODES_SQL,
+    "patient_timeline": PATIENT_TIMELINE_SQL,
+    "drugs_at_lab_reading": DRUGS_AT_LAB_READING_SQL,
+    "gold_feature_drift": GOLD_FEATURE_DRIFT_SQL,
+    "patients_shared_between_months": PATIENTS_SHARED_BETWEEN_MONTHS_SQL,
 }
