@@ -7,12 +7,11 @@ from carelake.functions.dates import (
     parse_date,
     parse_date_multi,
 )
-from carelake.functions.numeric import binarize, pct, round_half_up, safe_ratio, sum_flags
+from carelake.functions.numeric import pct, round_half_up, safe_ratio, sum_flags
 from carelake.functions.text import alias_lookup, canonicalize, fingerprint, normalize_code
 
 __all__ = [
     "alias_lookup",
-    "binarize",
     "canonicalize",
     "classify_date_format",
     "fingerprint",

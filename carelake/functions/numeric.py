@@ -27,11 +27,6 @@ def pct(numerator: Column | str, denominator: Column | str, scale: int = 2) -> C
     return round_half_up(safe_ratio(_c(numerator) * F.lit(100), _c(denominator)), scale)
 
 
-def binarize(col: Column | str) -> Column:
-    """1 when a count is positive, else 0."""
-    return F.when(_c(col) > 0, F.lit(1)).otherwise(F.lit(0))
-
-
 def sum_flags(*cols: Column | str) -> Column:
     """Add 0/1 flags across a row."""
     total = F.lit(0)

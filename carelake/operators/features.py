@@ -7,7 +7,7 @@ it yields.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +50,19 @@ def conditional_means(
 
     With ``exact`` the mean is taken over the values as decimals with ten
     fractional digits, so the half-up rounding that follows does not depend
-    on the order in which partial sums were combined.
+    on the order in which partial sums were combined.  Groups that hold a value
+    beyond that type (from 1e28 on, or not finite) get the plain mean instead.
     """
     cols = []
     for name, cat in outputs:
-        v = F.col(value).try_cast(EXACT_MEAN_TYPE) if exact else F.col(value)
-        mean = F.avg(F.when(F.col(category) == F.lit(cat), v))
-        out = round_half_up(mean, scale) if scale is not None else mean
-        cols.append(out.cast("double").alias(name))
+        plain = F.when(F.col(category) == F.lit(cat), F.col(value))
+        rounded = lambda mean: (round_half_up(mean, scale) if scale is not None else mean).cast("double")
+        out = rounded(F.avg(plain))
+        if exact:
+            exact_value = plain.try_cast(EXACT_MEAN_TYPE)
+            fits = F.count(exact_value) == F.count(plain)
+            out = F.when(fits, rounded(F.avg(exact_value))).otherwise(out)
+        cols.append(out.alias(name))
     return cols
 
 
@@ -78,7 +83,3 @@ def attach_features(
         right = t.withColumnRenamed(key, "_fk")
         out = out.join(right, out[base_key] == right["_fk"], "left").drop("_fk")
     return out
-
-
-def fill_zero(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})

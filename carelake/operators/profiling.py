@@ -79,11 +79,3 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         for i, name in enumerate(cols)
     ]
     return wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
-
-
-def rate_table(df: DataFrame, group_cols: Sequence[str], flag: Column, denominator_filter: Column | None = None) -> DataFrame:
-    """n_rows, n_flagged and the percentage per group."""
-    base = df if denominator_filter is None else df.filter(denominator_filter)
-    return base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(flag).alias("n_flagged")
-    ).withColumn("rate_pct", pct("n_flagged", "n_rows"))

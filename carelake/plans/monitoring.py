@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake import rules
 from carelake.context import RunContext
+from carelake.functions.text import fingerprint
 from carelake.operators.drift import ks_distances
 from carelake.operators.outliers import iqr_fences
 from carelake.operators.profiling import numeric_columns
@@ -80,10 +81,15 @@ class LabFenceHistory:
 
 
 def monthly_person_sketches(patients: DataFrame) -> DataFrame:
-    """One sketch of the distinct persons admitted in each month; months can be added one by one."""
+    """One sketch of the distinct persons admitted in each month; months can be added one by one.
+
+    Persons go in by fingerprint, as new patients renumber the keys.  The sign
+    before it keeps an empty one, which sketches would leave out.
+    """
     admitted = patients.filter(F.col("admission_date").isNotNull())
+    person = fingerprint("first_name", "last_name", "date_of_birth")
     return admitted.groupBy(F.date_format("admission_date", "yyyy-MM").alias("month")).agg(
-        F.theta_sketch_agg("patient_key", F.lit(THETA_LOG_SIZE)).alias("persons")
+        F.theta_sketch_agg(F.concat(F.lit("="), person), F.lit(THETA_LOG_SIZE)).alias("persons")
     )
 
 

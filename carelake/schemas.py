@@ -30,6 +30,12 @@ FEED_SCHEMAS: dict[str, str] = {
     "medications": MEDICATIONS_FEED,
 }
 
+
+def table_schema(feed: str) -> StructType:
+    """The declared schema of a feed as a type."""
+    return StructType.fromDDL(FEED_SCHEMAS[feed])
+
+
 # Record id of each feed; rows sharing it are messages about one record.
 FEED_KEYS: dict[str, str] = {
     "patients": "patient_id",

@@ -24,6 +24,8 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -140,8 +142,9 @@ class KeyedTable:
         if stored is None:
             changes = incoming.withColumn("_is_new", F.lit(True))
         else:
-            stamps = stored.select(*self.keys, F.col(self.order_col).alias("_stored_at"))
-            joined = incoming.join(stamps, self.keys, "left")
+            stamps = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in self.keys], F.col(self.order_col).alias("_stored_at"))
+            same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in self.keys])
+            joined = incoming.join(stamps, same_key, "left").drop(*[f"_stored_{k}" for k in self.keys])
             wins = (
                 F.col(self.order_col) < F.col("_stored_at")
                 if self.keep == "first"
