@@ -244,3 +244,14 @@ def test_scores_on_labelled_documents(spark, folder):
     good = jobs.site_quality_scores(spark, larger).join(labels, "doc_id")
     kept = dict(good.groupBy("is_good").agg(F.avg(F.col("good").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
+
+
+def test_long_address_list(spark):
+    """Made-up addresses; the time grows with their number, not with its square."""
+    n = 60_000
+    text = " ".join(f"user{k}@mail{k}.example" for k in range(n))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = find_personal_data(docs, RunContext.for_session(spark, "personal")).first()["spans"]
+    assert [text[s["start"] : s["end"]] for s in spans] == text.split(" ")
+    masked = mask_personal_data(docs, RunContext.for_session(spark, "personal")).first()["text"]
+    assert masked == " ".join(["[EMAIL]"] * n)
