@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from carelake.context import RunContext
 from carelake.functions.text import normalize_code
+from carelake.operators.features import conditional_means
 from carelake.operators.identity import connected_components, lowest_lower_match, one_edit_candidates
 from carelake.operators.latest import latest_per_key
 from carelake.operators.ordering import dense_numbering
 from carelake.operators.outliers import approx_percentiles, exact_percentiles
+from carelake.sources.keyed_table import KeyedTable
 
 
 def _ctx(spark, name):
@@ -122,3 +124,19 @@ def test_normalize_code_is_idempotent(spark):
     once = df.select(normalize_code("c").alias("c"))
     twice = once.select(normalize_code("c").alias("c"))
     assert once.collect() == twice.collect()
+
+
+def test_means_keep_values_beyond_the_decimal_range(spark):
+    rows = [(1, "A", 1e30), (1, "A", 3e30), (2, "A", 1.0), (2, "A", 1.01), (2, "B", 1e30), (3, "A", math.inf), (3, "A", 1.0), (4, "A", None)]
+    df = spark.createDataFrame(rows, "k long, test string, v double")
+    got = {r["k"]: r["a"] for r in df.groupBy("k").agg(*conditional_means("test", "v", [("a", "A")])).collect()}
+    assert got == {1: 2e30, 2: 1.01, 3: math.inf, 4: None}
+
+
+def test_replayed_batch_with_a_null_key_stores_nothing(spark):
+    table = KeyedTable(spark, _ctx(spark, "null-keys").path("table"), ["k"], "t")
+    batch = spark.createDataFrame([(None, 1, "a"), (2, 1, "b")], "k long, t long, v string")
+    assert table.merge(batch)["inserted"] == 2
+    replay = table.merge(batch)
+    assert (replay["inserted"], replay["updated"]) == (0, 0)
+    assert table.versions().count() == 2
