@@ -6,6 +6,7 @@ import gzip
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from carelake.llm.imatch import fingerprint, likeness, subset_parts, term_hashes
@@ -14,6 +15,7 @@ from carelake.llm.packing import evolve
 from carelake.llm.pieces import PieceCodec
 from carelake.llm.toxicity import fit_ordinal
 from carelake.llm.warc import salvage, write_archives
+from tests.conftest import feed_dir
 
 
 def record(k: int, payload: bytes) -> bytes:
@@ -114,21 +116,20 @@ def test_packing_places_every_item_once():
     assert (fill > 0).sum() <= 1.05 * sizes.sum() / 1024 + 1
 
 
-def test_piece_search_finds_the_greatest_sum():
-    codec = PieceCodec(os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model")
+def test_piece_ids_are_those_of_the_library():
+    """Whole documents, and made-up texts without spaces, which are split or searched alone."""
     import sentencepiece
 
-    model = sentencepiece.SentencePieceProcessor(model_file=os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model")
-    ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    score = {model.id_to_piece(i): model.get_score(i) for i in ids}
-    of_id = {i: model.get_score(i) for i in ids}
-    words = ["international", "a", "tokenization", "unbelievable", "xqzjk", "naïve", "1234567", "...", "Straße"]
-    for word, found in zip(words, codec.encode(words)):
-        text, best = "▁" + word, [0.0]
-        for end in range(1, len(text) + 1):
-            best.append(max((best[k] + score[text[k:end]] for k in range(end) if text[k:end] in score), default=-np.inf))
-        assert sum(of_id[i] for i in found.tolist()) == pytest.approx(best[-1]), word
-        assert codec.decode(found) == word
+    path = os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model"
+    codec, model = PieceCodec(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [t or "" for t in pq.read_table(feed_dir("sf0.001") + "/documents.parquet")["text"].to_pylist()]
+    rng = np.random.default_rng(4)
+    for letters, n in (("etaoinshr", 3000), ("abcXYZ0189+/", 5000), ("".join(map(chr, range(0x4E00, 0x5800))), 20_000)):
+        texts.append("".join(rng.choice(list(letters), n)))
+    texts += ["", " ", "  a  b ", "a" * 5000, "naïve Straße 1234567 ...", "\n\n\t x", "\U0001f600 a\U0001f600b", "é" * 70]
+    for text, ids in zip(texts, codec.encode(texts)):
+        assert ids.tolist() == model.encode(text), text[:50]
+        assert codec.decode(ids) == text
 
 
 def test_ordinal_model_orders_grades():
