@@ -53,7 +53,8 @@ def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield marked(*held[:2], np.ones(1, bool))
 
 
-def _sorted_runs(docs: DataFrame, ctx: RunContext, id_col: str, text_col: str, keep: str, columns: list[str]) -> DataFrame:
+def _by_content(docs: DataFrame, id_col: str, text_col: str, keep: str, columns: list[str]) -> DataFrame:
+    """Rows range-partitioned and sorted so that equal texts are neighbours."""
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
     by_id = F.col("_id").desc_nulls_last() if keep == "largest" else F.col("_id").asc_nulls_last()
@@ -65,9 +66,13 @@ def _sorted_runs(docs: DataFrame, ctx: RunContext, id_col: str, text_col: str, k
         F.sha2(text, 256).alias("_sha256"),
         F.substring(text, 1, 32).alias("_head"),
     )
-    ordered = keyed.repartitionByRange("_head", "_sha256", by_id).sortWithinPartitions(
+    return keyed.repartitionByRange("_head", "_sha256", by_id).sortWithinPartitions(
         "_head", "_sha256", "_content", by_id
     ).drop("_head")
+
+
+def _sorted_runs(docs: DataFrame, ctx: RunContext, id_col: str, text_col: str, keep: str, columns: list[str]) -> DataFrame:
+    ordered = _by_content(docs, id_col, text_col, keep, columns)
     schema = T.StructType([f for f in ordered.schema if f.name != "_content"])
     schema = schema.add("_first", T.BooleanType()).add("_edge", T.BooleanType()).add("_part", T.IntegerType())
     runs = ctx.materialize(ordered.mapInArrow(_mark_runs, schema), "content-runs")
@@ -77,6 +82,48 @@ def _sorted_runs(docs: DataFrame, ctx: RunContext, id_col: str, text_col: str, k
     )
 
 
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row: the first identifier of its run of equal texts, and the
+    run's length in this partition.  Of a run that goes on in the next batch
+    only identifiers and digests are held back."""
+    part = TaskContext.get().partitionId()
+
+    def counted(held: list[pa.RecordBatch], starts: np.ndarray, opening: bool, closing: bool) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        length = np.diff(np.r_[starts, rows.num_rows])
+        run = np.repeat(np.arange(len(starts)), length)
+        first = np.zeros(rows.num_rows, bool)
+        first[starts] = True
+        edge = (run == 0) & opening | (run == len(starts) - 1) & closing
+        columns = {
+            "_id": rows["_id"], "_sha256": rows["_sha256"], "_keep": rows["_id"].take(pa.array(starts[run])),
+            "_size": length[run], "_first": first, "_edge": edge, "_part": np.full(len(run), part, np.int32),
+        }
+        yield from pa.table(columns).to_batches(max_chunksize=10_000)
+
+    before, held, opening = None, [], True
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        text, rows = batch.column("_content"), batch.select(["_id", "_sha256"])
+        first = np.ones(n, bool)
+        first[0] = text[0].as_py() != before
+        first[1:] = pc.not_equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False)
+        before, starts = text[n - 1].as_py(), np.flatnonzero(first)
+        if len(starts):
+            last, earlier = int(starts[-1]), sum(r.num_rows for r in held)
+            if earlier + last:
+                begun = np.r_[np.zeros(min(earlier, 1), np.int64), starts[:-1] + earlier]
+                yield from counted([*held, rows[:last]], begun, opening, False)
+                opening = False
+            held = [rows[last:]]
+        else:
+            held.append(rows)
+    if held:
+        yield from counted(held, np.zeros(1, np.int64), opening, True)
+
+
 def content_groups(
     docs: DataFrame, ctx: RunContext, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
 ) -> DataFrame:
@@ -88,18 +135,21 @@ def content_groups(
     if its group has no other; of rows that repeat text and identifier one is
     kept.  Further columns are ignored; an empty table gives an empty result.
     """
-    runs = _sorted_runs(docs, ctx, id_col, text_col, keep, [])
-    best = F.max if keep == "largest" else F.min
-    groups = (
-        runs.groupBy("_sha256")
-        .agg(best("_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))
-        .filter("_size > 1")
+    ordered = _by_content(docs, id_col, text_col, keep, [])
+    kind = ordered.schema["_id"].dataType.simpleString()
+    schema = f"_id {kind}, _sha256 string, _keep {kind}, _size long, _first boolean, _edge boolean, _part int"
+    runs = ctx.materialize(ordered.mapInArrow(_count_runs, schema), "content-runs")
+    # Only the first and last run of a partition can go on in another: two rows for each partition at most.
+    across = runs.filter("_edge AND _first").groupBy(F.col("_sha256").alias("_digest")).agg(
+        F.min("_part").alias("_start"), F.min_by("_keep", "_part").alias("_keep_all"), F.sum("_size").alias("_size_all")
     )
-    return runs.join(groups, "_sha256", "left").select(
+    joined = runs.join(F.broadcast(across), F.col("_edge") & (F.col("_sha256") == F.col("_digest")), "left")
+    inside = F.col("_start").isNull()
+    return joined.select(
         F.col("_id").alias(id_col),
-        F.coalesce("_keep", "_id").alias("keep_id"),
-        F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
-        "kept",
+        F.when(inside, F.col("_keep")).otherwise(F.col("_keep_all")).alias("keep_id"),
+        F.coalesce("_size_all", "_size").alias("group_size"),
+        (F.col("_first") & (inside | (F.col("_part") == F.col("_start")))).alias("kept"),
         F.col("_sha256").alias("text_sha256"),
     )
 

@@ -80,6 +80,24 @@ def test_exact_groups(spark, docs):
     assert {r["kept"] for r in left.collect()} == {BIG, None}
 
 
+def test_exact_groups_across_partitions(spark):
+    """Made-up rows: one text fills most partitions, others stand alone or repeat."""
+    rows = [(i, "same" if i % 3 else f"text {i % 40}") for i in range(30_000)] + [(10**6 + i, None) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    groups = {}
+    for i, t in rows:
+        groups.setdefault(t or "", []).append(i)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for keep, best in (("smallest", min), ("largest", max)):
+            found = content_groups(docs, RunContext.for_session(spark, "odd"), keep=keep).collect()
+            want = {i: (best(groups[t or ""]), len(groups[t or ""]), i == best(groups[t or ""])) for i, t in rows}
+            assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found} == want and len(found) == len(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
 def test_near_groups(spark, docs):
     found = near_duplicates(docs, RunContext.for_session(spark, "odd")).collect()
     assert {(r["doc_id"], r["component_id"], r["n_shingles"]) for r in found if r["doc_id"]} == {
