@@ -120,47 +120,90 @@ def write_archives(
     )
 
 
-def _until_damage(member: zlib._Decompress, chunk: bytes) -> bytes:
+def _until_damage(member: zlib._Decompress, chunk: bytes) -> tuple[bytes, int]:
     """What a damaged chunk gives up to the damage: a failing call returns
-    nothing, so each byte has a call of its own."""
+    nothing, so each byte has a call of its own.  If all was unpacked and only
+    the checksum after it is wrong, also where the member ends, else 0."""
     plain = bytearray()
-    try:
-        for k in range(len(chunk)):
+    for k in range(len(chunk)):
+        try:
             plain += member.decompress(chunk[k : k + 1])
-    except zlib.error:
-        pass
-    return bytes(plain)
-
-
-def _unpacked(data: bytes, step: int = 1 << 16) -> Iterator[tuple[int, int, bytes | None]]:
-    """(offset, size, bytes) of each gzip member, of a damaged one as far as
-    it can be read; None for bytes that belong to no member."""
-    at = bad = 0
-    while at < len(data):
-        plain, end = bytearray(), 0
-        if data.startswith(_MEMBER, at):
-            member = zlib.decompressobj(31)
-            for k in range(at, len(data), step):
-                before = member.copy()
-                try:
-                    plain += member.decompress(data[k : k + step])
-                except zlib.error:
-                    plain += _until_damage(before, data[k : k + step])
-                    break
-                if member.eof:
-                    end = min(k + step, len(data)) - len(member.unused_data)
-                    break
+        except zlib.error as error:
+            return bytes(plain), k + 5 if "incorrect data check" in str(error) else 0  # four bytes of size follow
+    return bytes(plain), 0
+
+
+def _members(data: bytes, step: int = 1 << 16) -> Iterator[tuple[int, int, bytes]]:
+    """(offset, end, bytes) of each gzip member.  A damaged one comes as far as
+    it can be read, with 0 for its end."""
+    at = data.find(_MEMBER)
+    while at >= 0:
+        plain, end, member = bytearray(), 0, zlib.decompressobj(31)
+        for k in range(at, len(data), step):
+            before = member.copy()
+            try:
+                plain += member.decompress(data[k : k + step])
+            except zlib.error:
+                rest, stop = _until_damage(before, data[k : k + step])
+                plain += rest
+                end = min(k + stop, len(data)) if stop else 0
+                break
+            if member.eof:
+                end = min(k + step, len(data)) - len(member.unused_data)
+                break
         if end or _START.search(plain):
-            if bad < at:
-                yield bad, at - bad, None
-            yield at, (end or len(data)) - at, bytes(plain)
-            bad = end or len(data)
-        found = data.find(_MEMBER, end or at + 1)
-        if found >= 0 and not end:
-            bad = min(bad, found) if bad > at else bad
-        at = found if found >= 0 else len(data)
+            yield at, end, bytes(plain)
+        at = data.find(_MEMBER, end or at + 1)
+
+
+def _places(data: bytes, at: int, wanted: list[int], step: int = 1 << 12) -> list[int]:
+    """Where in the archive the member that starts at ``at`` has given each of
+    these numbers of unpacked bytes; ``wanted`` is in ascending order."""
+    member, given, places = zlib.decompressobj(31), 0, []
+    for k in range(at, len(data), step):
+        before = member.copy()
+        try:
+            more = len(member.decompress(data[k : k + step]))
+        except zlib.error:
+            more = None
+        if more is not None and given + more < wanted[len(places)]:
+            given += more
+            continue
+        member = before
+        for j in range(k, min(k + step, len(data))):
+            while given >= wanted[len(places)]:
+                places.append(j)
+                if len(places) == len(wanted):
+                    return places
+            try:
+                given += len(member.decompress(data[j : j + 1]))
+            except zlib.error:
+                return places + [j] * (len(wanted) - len(places))
+    return places + [len(data)] * (len(wanted) - len(places))
+
+
+def _salvage_members(data: bytes) -> Iterator[Record]:
+    """Records and gaps of an archive with gzip members.  Records have the
+    place of their member, gaps the place of the bytes that were lost."""
+    bad = 0  # start of the bytes that gave no record yet
+    for at, end, plain in _members(data):
+        if bad < at:
+            yield Record("gap", bad, at - bad, {}, b"")
+        found = list(salvage(plain)) if plain else []
+        lost = [r for r in found if r.type == "gap"]
+        if not end:  # what follows the last whole record is lost up to the next member
+            read = max((r.offset + r.size for r in found if r.type != "gap"), default=0)
+            lost = [r for r in lost if r.offset < read]
+            end = _places(data, at, [read])[0] if read else at
+        edges = iter(_places(data, at, [e for r in lost for e in (r.offset, r.offset + r.size)]) if lost else [])
+        for r in found:
+            if r.type != "gap":
+                yield r._replace(offset=at, size=end - at)
+        for start, stop in zip(edges, edges):
+            yield Record("gap", start, stop - start, {}, b"")
+        bad = end
     if bad < len(data):
-        yield bad, len(data) - bad, None
+        yield Record("gap", bad, len(data) - bad, {}, b"")
 
 
 def _record(data: bytes, at: int) -> tuple[Record, int] | None:
@@ -194,15 +237,11 @@ def salvage(data: bytes) -> Iterator[Record]:
 
     After a failed check the reader looks for the next version line or member
     that starts a valid record and goes on there.  The bytes between come out
-    as one record of type ``gap``, so that no loss goes unseen.
+    as one record of type ``gap``, so that no loss goes unseen.  A payload
+    without a digest is checked by its length only.
     """
     if _MEMBER in data[:3] or (not _START.match(data) and _MEMBER in data and not _START.search(data)):
-        for at, size, plain in _unpacked(data):
-            if plain is None:
-                yield Record("gap", at, size, {}, b"")
-            else:
-                for r in salvage(plain):
-                    yield r._replace(offset=at, size=size)
+        yield from _salvage_members(data)
         return
     at = bad = 0
     while at < len(data):

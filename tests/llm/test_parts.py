@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 
 import numpy as np
@@ -18,8 +19,9 @@ from carelake.llm.warc import salvage, write_archives
 from tests.conftest import feed_dir
 
 
-def record(k: int, payload: bytes) -> bytes:
-    head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:{k}>\r\nContent-Length: {len(payload)}\r\n\r\n"
+def record(k: int, payload: bytes, kind: str = "resource") -> bytes:
+    head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:{k}>\r\nContent-Length: {len(payload)}\r\n"
+    head += f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}\r\n\r\n"
     return head.encode() + payload + b"\r\n\r\n"
 
 
@@ -59,6 +61,36 @@ def test_salvage_reads_a_damaged_member_up_to_the_damage():
     assert len(found) > 180 and found == payloads[: len(found)]
 
 
+def test_gaps_are_the_lost_bytes():
+    """Three members of 50 records; ten bytes of the second are damaged on purpose."""
+    rng = np.random.default_rng(6)
+    payloads = [rng.integers(97, 123, 300).astype(np.uint8).tobytes() for _ in range(150)]
+    members = [gzip.compress(b"".join(record(k, payloads[k], "response") for k in range(m, m + 50))) for m in (0, 50, 100)]
+    data = bytearray(b"".join(members))
+    second, third = len(members[0]), len(members[0]) + len(members[1])
+    hit = (second + third) // 2
+    data[hit : hit + 10] = bytes(b ^ 0xFF for b in data[hit : hit + 10])
+    found = list(salvage(bytes(data)))
+    kept = [r.payload for r in found if r.type != "gap"]
+    assert kept[:50] == payloads[:50] and kept[-50:] == payloads[100:] and len(kept) > 115 and set(kept) < set(payloads)
+    gaps = [r for r in found if r.type == "gap"]  # later records may repeat what was damaged
+    assert hit - 1000 < gaps[0].offset <= hit and hit + 10 <= gaps[0].offset + gaps[0].size
+    assert gaps[-1].offset + gaps[-1].size <= third and len(gaps) + len(kept) <= 151
+
+    data[third - 8] ^= 1  # also the checksum of the second member
+    assert [r for r in salvage(bytes(data)) if r.type == "gap"] == gaps
+
+    # Damage from before the packing: the member itself is whole.
+    plain = bytearray(b"".join(record(k, payloads[k]) for k in range(50)))
+    at = len(b"".join(record(k, payloads[k]) for k in range(20)))
+    plain[at : at + 4] = b"XXXX"
+    packed = gzip.compress(bytes(plain))
+    found = list(salvage(members[0] + packed + members[2]))
+    assert len([r for r in found if r.type != "gap"]) == 149
+    (gap,) = [r for r in found if r.type == "gap"]
+    assert len(members[0]) < gap.offset and gap.size < 2 * len(packed) / 50
+
+
 def test_each_archived_record_is_a_member(spark, tmp_path):
     """Damage to one record, made on purpose, leaves all others; one record is over 16 MB."""
     texts = [f"page {k} " * 50 for k in range(20)] + ["é" * 9_000_000]
