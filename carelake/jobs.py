@@ -21,6 +21,7 @@ from carelake.plans.bronze import bronze_ingest
 from carelake.plans.layers import SilverTables, silver_from_feeds
 from carelake.plans.pipeline import GOLD_FEATURES_TABLE, GOLD_METRICS_TABLE, run_pipeline, write_silver
 from carelake.plans.silver import current_messages, lab_fences
+from carelake.plans.silver import silver_lab_results as clean_lab_results
 from carelake.schemas import FEEDS, PATIENT_RECORD_COLUMNS
 from carelake.sources.feeds import read_feed, read_feeds
 from carelake.sources.tables import table_merge_schema, table_overwrite, table_scan
@@ -153,6 +154,13 @@ def lab_features(spark: SparkSession, feed_dir: str) -> DataFrame:
     return gold.lab_features(s.lab_results)
 
 
+def lab_test_name_mapping(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Lab features in which every known spelling of a test counts."""
+    ctx = _ctx(spark, "lab-names")
+    labs = clean_lab_results(read_feed(spark, feed_dir, "lab_results"), ctx, map_names=True)
+    return gold.lab_features(ctx.materialize(labs, "lab_results"))
+
+
 def medication_features(spark: SparkSession, feed_dir: str) -> DataFrame:
     _, s = _silver(spark, feed_dir, "medication-features")
     return gold.medication_features(s.medications)

@@ -564,6 +564,17 @@ SELECT upper(trim(test_name)) AS normalized_name, test_name, CAST(count(*) AS BI
   CAST(CASE WHEN test_name IN ('Hemoglobin', 'Glucose', 'WBC', 'Creatinine', 'BUN') THEN 1 ELSE 0 END AS INTEGER) AS feeds_gold_mean
 FROM latest_labs GROUP BY 1, 2"""
 
+LAB_TEST_NAME_MAPPING_SQL = _WITH_GOLD.replace("SELECT * FROM lab_results", """SELECT * REPLACE (CASE
+    WHEN upper(trim(test_name)) IN ('HEMOGLOBIN', 'HGB') THEN 'Hemoglobin'
+    WHEN upper(trim(test_name)) IN ('GLUCOSE', 'GLUCOSE, FASTING') THEN 'Glucose'
+    WHEN upper(trim(test_name)) IN ('WBC', 'WBC COUNT', 'W.B.C.') THEN 'WBC'
+    WHEN upper(trim(test_name)) IN ('CREATININE', 'CREAT') THEN 'Creatinine'
+    WHEN upper(trim(test_name)) IN ('BUN', 'UREA NITROGEN') THEN 'BUN'
+    WHEN upper(trim(test_name)) = 'SODIUM' THEN 'Sodium'
+    WHEN upper(trim(test_name)) IN ('POTASSIUM', 'K+') THEN 'Potassium'
+    WHEN upper(trim(test_name)) IN ('HBA1C', 'HEMOGLOBIN A1C') THEN 'HbA1c'
+    ELSE test_name END AS test_name) FROM lab_results""") + "\nSELECT * FROM lab_features"
+
 PATIENT_RECORD_CORRECTIONS_SQL = """
 WITH msgs AS (SELECT DISTINCT * FROM patients),
 seq AS (
@@ -704,6 +715,7 @@ QUERIES: dict[str, str] = {
     "patient_master": PATIENT_MASTER_SQL,
     "diagnosis_features": DIAGNOSIS_FEATURES_SQL,
     "lab_features": LAB_FEATURES_SQL,
+    "lab_test_name_mapping": LAB_TEST_NAME_MAPPING_SQL,
     "medication_features": MEDICATION_FEATURES_SQL,
     "medication_features_corrected": MEDICATION_FEATURES_CORRECTED_SQL,
     "gold_unique_patient_features": GOLD_UNIQUE_PATIENT_FEATURES_SQL,

@@ -4,7 +4,7 @@ outlier flags.  Rows are labelled, never dropped."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake import rules
@@ -136,15 +136,30 @@ def lab_fences(current_labs: DataFrame, ctx: RunContext, method: str = "exact")
     return iqr_fences(q, rules.IQR_FENCE_FACTOR)
 
 
+def canonical_test_name(name: str) -> Column:
+    """The canonical name of a listed spelling, whatever its case and outer
+    spaces; other names and NULL stay as they are."""
+    spellings = [F.lit(x) for test, known in rules.LAB_TEST_SPELLINGS.items() for s in known for x in (s, test)]
+    return F.coalesce(F.try_element_at(F.create_map(*spellings), F.upper(F.trim(name))), F.col(name))
+
+
 def silver_lab_results(
     bronze: DataFrame,
     ctx: RunContext,
     method: str = "exact",
     extra_columns: tuple[str, ...] = (),
     fences: DataFrame | None = None,
+    map_names: bool = False,
 ) -> DataFrame:
-    """Outlier flags against per-test fences, parsed test dates, first failed rule."""
+    """Outlier flags against per-test fences, parsed test dates, first failed rule.
+
+    With ``map_names`` all spellings of a test share one name and so their
+    fences and means; the name as delivered stays in ``test_name_raw``.
+    """
     current = current_messages(bronze, "lab_results")
+    if map_names:
+        current = current.withColumns({"test_name": canonical_test_name("test_name"), "test_name_raw": F.col("test_name")})
+        extra_columns = ("test_name_raw", *extra_columns)
     if fences is None:
         fences = lab_fences(current, ctx, method)
     flagged = flag_iqr_outliers(current, "test_name", "test_value", fences)

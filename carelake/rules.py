@@ -72,6 +72,18 @@ LAB_MEANS: tuple[tuple[str, str], ...] = (
     ("avg_bun", "BUN"),
 )
 
+# Spellings of each lab test, in upper case without outer spaces.
+LAB_TEST_SPELLINGS: dict[str, tuple[str, ...]] = {
+    "Hemoglobin": ("HEMOGLOBIN", "HGB"),
+    "Glucose": ("GLUCOSE", "GLUCOSE, FASTING"),
+    "WBC": ("WBC", "WBC COUNT", "W.B.C."),
+    "Creatinine": ("CREATININE", "CREAT"),
+    "BUN": ("BUN", "UREA NITROGEN"),
+    "Sodium": ("SODIUM",),
+    "Potassium": ("POTASSIUM", "K+"),
+    "HbA1c": ("HBA1C", "HEMOGLOBIN A1C"),
+}
+
 # Outlier fences are this many interquartile ranges beyond the quartiles.
 IQR_FENCE_FACTOR = 1.5
 
