@@ -60,7 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is stored and read again."""
+    """Apply all stages to ``documents``; each result is stored and read again.
+
+    Null and empty texts count as equal, so one of them is left and packed as
+    a single end token.  Of repeated rows one stays.  An empty table gives no
+    sequences.  Texts may have any length; further columns are kept up to the last stage.
+    """
     ctx = RunContext.for_session(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
