@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carelake.context import RunContext
 from carelake.llm import jobs
 from carelake.llm.personal_data import find_personal_data, mask_personal_data
+from carelake.llm.toxicity import score_toxicity, train_toxicity
 from tests.conftest import feed_dir
 
 ODD_TEXTS = [  # made up for these tests
@@ -246,6 +247,17 @@ def test_scores_on_labelled_documents(spark, folder):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_toxicity_of_documents_held_back(spark):
+    """Fitted on half of the labels, scored on the other half."""
+    docs, labels = (spark.read.parquet(f"{feed_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    fitted = F.pmod(F.hash("doc_id"), F.lit(2)) == 0
+    model = train_toxicity(docs, labels.filter(fitted), RunContext.for_session(spark, "held-back"))
+    rest = labels.filter(~fitted).select("doc_id", F.col("toxic").alias("is_toxic"))
+    scored = score_toxicity(docs.select("doc_id", "text").join(rest, "doc_id"), model)
+    found = dict(scored.groupBy("is_toxic").agg(F.avg(F.col("toxic").cast("int"))).collect())
+    assert found[1] > 0.8 and found[0] < 0.03
+
+
 def test_long_address_list(spark):
     """Made-up addresses; the time grows with their number, not with its square."""
     n = 60_000
