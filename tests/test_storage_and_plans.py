@@ -12,7 +12,8 @@ from carelake import jobs
 from carelake.context import RunContext
 from carelake.plans import gold
 from carelake.plans.layers import silver_from_feeds
-from carelake.schemas import GOLD_FEATURES_DDL
+from carelake.plans.silver import silver_lab_results
+from carelake.schemas import FEED_SCHEMAS, GOLD_FEATURES_DDL
 from carelake.sources.csv import export_csv, read_exported_csv
 from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.tables import table_merge_schema, table_overwrite, table_scan
@@ -107,3 +108,12 @@ def test_full_refresh_writes_ten_tables(spark):
     assert summary[("gold", "patient_readmission_features")] == summary[("silver", "patients")]
     gold_rows = jobs.gold_readmission_features(spark, feed_dir("sf0.001"))
     assert gold_rows.select(F.countDistinct("feature_generation_date")).first()[0] == 1
+
+
+def test_lab_rows_are_not_gathered_by_test(spark):
+    rows = [(i, 1, "Glucose", float(i % 7), "2024-01-01", "1-5", "f", T) for i in range(50)]
+    labs = spark.createDataFrame(rows, FEED_SCHEMAS["lab_results"])
+    flagged = silver_lab_results(labs, RunContext.for_session(spark, "fence-join"))
+    plan = _plan(flagged)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+    assert flagged.count() == 50
