@@ -24,8 +24,6 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -117,9 +115,8 @@ class KeyedTable:
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
         """One version per key; of equal times the later batch wins."""
-        ordered = versions.withColumn("_order", F.struct(F.col(self.order_col), F.col(SEQ_COL)))
         pick = earliest_per_key if self.keep == "first" else latest_per_key
-        return pick(ordered, self.keys, "_order").select(*versions.columns)
+        return pick(versions, self.keys, self.order_col, then_by=[SEQ_COL])
 
     def current(self) -> DataFrame | None:
         """One row per key: the newest stored version (later batch wins ties)."""
@@ -137,14 +134,16 @@ class KeyedTable:
         key (newer, or older with ``keep="first"``); return inserted and
         updated counts."""
         pick = earliest_per_key if self.keep == "first" else latest_per_key
-        incoming = pick(batch, self.keys, self.order_col, self.tie_break)
-        stored = self.current()
+        stored = self.versions()
         if stored is None:
-            changes = incoming.withColumn("_is_new", F.lit(True))
+            changes = pick(batch, self.keys, self.order_col, self.tie_break).withColumn("_is_new", F.lit(True))
         else:
-            stamps = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in self.keys], F.col(self.order_col).alias("_stored_at"))
-            same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in self.keys])
-            joined = incoming.join(stamps, same_key, "left").drop(*[f"_stored_{k}" for k in self.keys])
+            # As a struct, a NULL key equals another one; both sides are shuffled by it once.
+            key = F.struct(*self.keys).alias("_key")
+            incoming = pick(batch.select(key, "*"), ["_key"], self.order_col, self.tie_break)
+            newest = F.min if self.keep == "first" else F.max
+            stamps = stored.groupBy(key).agg(newest(self.order_col).alias("_stored_at"))
+            joined = incoming.join(stamps, "_key", "left").drop("_key")
             wins = (
                 F.col(self.order_col) < F.col("_stored_at")
                 if self.keep == "first"

@@ -140,3 +140,11 @@ def test_replayed_batch_with_a_null_key_stores_nothing(spark):
     replay = table.merge(batch)
     assert (replay["inserted"], replay["updated"]) == (0, 0)
     assert table.versions().count() == 2
+
+
+def test_latest_rows_are_shuffled_once_as_they_are(spark):
+    df = spark.createDataFrame([(1, 5, "new"), (1, 3, "old"), (None, None, "no time")], "k INT, t INT, v STRING")
+    latest = latest_per_key(df, ["k"], "t")
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "WindowGroupLimit" in plan, plan
+    assert {r.k: r.v for r in latest.collect()} == {1: "new", None: "no time"}
