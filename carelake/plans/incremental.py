@@ -3,17 +3,18 @@ incremental refresh of the gold feature table.
 
 Arriving feed rows are merged into keyed current tables (newest message per
 record id wins).  After each batch the gold refresh finds the stay records
-whose features can have changed and recomputes gold rows for those only:
+whose features can have changed and recomputes those only:
 
 * stays with a patient message in the batch;
 * stays referenced, before or after the batch, by a child row in the batch;
-* stays whose identity key or duplicate flag moved (a new fingerprint
-  renumbers later keys);
 * stays with a lab reading whose outlier flag flipped because the test's
   fences moved.
 
-The recomputed rows that differ from the stored ones are appended to the
-gold keyed table; untouched rows are never rewritten.
+A new fingerprint renumbers later identity keys.  Stays whose key moved, but
+nothing else, keep their stored features and only take the new key.
+
+The rows that differ from the stored ones are appended to the gold keyed
+table; untouched rows are never rewritten.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.context import RunContext
 from carelake.operators.history import version_intervals
-from carelake.plans import gold
-from carelake.plans.layers import SilverTables
+from carelake.operators.outliers import outside_fences
+from carelake.plans import gold, silver
 from carelake.plans.silver import COPY_FEEDS
 from carelake.schemas import FEED_KEYS, FEED_SCHEMAS, FEEDS, GOLD_FEATURE_COLUMNS, column_names
 from carelake.sources.keyed_table import KeyedTable, committed_batches
@@ -64,25 +66,33 @@ class IncrementalGold:
         self.gold = KeyedTable(ctx.spark, ctx.path("gold", "patient_readmission_features"), ["original_patient_id"], VERSION_COL)
         self.version = 0
 
-    def _silver(self) -> SilverTables:
-        raw = {}
-        for name, table in self.feeds.items():
-            cur = table.current()
-            raw[name] = cur if cur is not None else self.ctx.spark.createDataFrame([], FEED_SCHEMAS[name])
-        return SilverTables(raw, self.ctx)
-
-    def _gold_rows(self, s: SilverTables, ids: DataFrame | None) -> DataFrame:
-        if ids is None:
-            return gold.gold_features(s.patients, s.diagnoses, s.lab_results, s.medications, self.ctx)
-        patients = s.patients.join(ids, "original_patient_id", "left_semi")
-        child_ids = ids.withColumnRenamed("original_patient_id", "patient_id")
-        return gold.gold_features(
-            patients,
-            s.diagnoses.join(child_ids, "patient_id", "left_semi"),
-            s.lab_results.join(child_ids, "patient_id", "left_semi"),
-            s.medications.join(child_ids, "patient_id", "left_semi"),
-            self.ctx,
-        )
+    def _current(self, name: str) -> DataFrame:
+        cur = self.feeds[name].current()
+        return cur if cur is not None else self.ctx.spark.createDataFrame([], FEED_SCHEMAS[name])
+
+    def _gold_rows(self, patients: DataFrame, fences: DataFrame, ids: DataFrame | None) -> DataFrame:
+        """Gold rows computed anew, of the stays in ``ids`` or of all."""
+        children = [
+            silver.silver_diagnoses(self._current("diagnoses"), self.ctx),
+            silver.silver_lab_results(self._current("lab_results"), self.ctx, fences=fences),
+            silver.silver_medications(self._current("medications"), self.ctx),
+        ]
+        if ids is not None:
+            patients = patients.join(ids, "original_patient_id", "left_semi")
+            child_ids = ids.withColumnRenamed("original_patient_id", "patient_id")
+            children = [c.join(child_ids, "patient_id", "left_semi") for c in children]
+        return gold.gold_features(patients, *children, self.ctx)
+
+    def _flipped(self, fences: DataFrame, previous: DataFrame) -> DataFrame:
+        """Stays with a reading that the moved fences of its test flag otherwise than before."""
+        old = previous.select(F.col("test_name").alias("_g"), F.col("lower_fence").alias("_lo"), F.col("upper_fence").alias("_hi"))
+        moved = fences.select("test_name", "lower_fence", "upper_fence").join(old, F.col("test_name").eqNullSafe(F.col("_g")))
+        moved = self.ctx.materialize(moved.drop("test_name"), "moved-fences")
+        readings = self.feeds["lab_results"].versions().select("patient_id", "test_name", "test_value")
+        met = readings.join(moved, F.col("test_name").eqNullSafe(F.col("_g")))
+        value = F.col("test_value")
+        flips = outside_fences(value, F.col("_lo"), F.col("_hi")) != outside_fences(value, F.col("lower_fence"), F.col("upper_fence"))
+        return met.filter(flips).select(F.col("patient_id").alias("original_patient_id"))
 
     def _snapshot(self, name: str, before: int) -> DataFrame | None:
         """The newest committed snapshot written by a batch before ``before``."""
@@ -98,11 +108,10 @@ class IncrementalGold:
         """Merge one batch of feed rows and refresh the gold rows it touches,
         which are stamped with ``run_time`` (now, if None).
 
-        The identity keys and lab outlier flags after each batch are stored
-        as snapshots beside the gold table, so a restarted refresh compares
-        with the last completed batch.  Without a snapshot (the first batch
-        after the initial build was lost) every row is recomputed and only
-        rows that differ from the stored gold table are appended.
+        The lab fences after each batch are stored as a snapshot beside the
+        gold table, so a restarted refresh compares with the last completed
+        batch.  Without a snapshot every row is recomputed and only rows
+        that differ from the stored gold table are appended.
         """
         self.ctx = replace(self.ctx, run_time=run_time or dt.datetime.now(dt.timezone.utc))
         self.version = self.gold.next_seq()
@@ -112,53 +121,40 @@ class IncrementalGold:
             if rows is None:
                 continue
             rows = rows.select(*_feed_columns(name))
-            key = FEED_KEYS[name]
-            if name == "patients":
-                touched.append(rows.select(F.col("patient_id").alias("original_patient_id")))
-            else:
-                touched.append(rows.select(F.col("patient_id").alias("original_patient_id")))
-                stored = self.feeds[name].current()
-                if stored is not None:
-                    touched.append(
-                        stored.join(rows.select(key).distinct(), key, "left_semi").select(
-                            F.col("patient_id").alias("original_patient_id")
-                        )
-                    )
+            touched.append(rows.select(F.col("patient_id").alias("original_patient_id")))
+            stored = self.feeds[name].versions()
+            if name != "patients" and stored is not None:
+                key = FEED_KEYS[name]
+                before = stored.join(rows.select(key).distinct(), key, "left_semi")
+                touched.append(before.select(F.col("patient_id").alias("original_patient_id")))
             self.feeds[name].merge(rows)
 
-        previous_keys = self._snapshot("keys", self.version)
-        previous_flags = self._snapshot("flags", self.version)
-        restarted = previous_keys is None or previous_flags is None
-        s = self._silver()
-        keys = self._write_snapshot(
-            "keys", self.version, s.patients.select("original_patient_id", "patient_key", "is_duplicate")
-        )
-        flags = self._write_snapshot("flags", self.version, s.lab_results.select("lab_id", "patient_id", "is_outlier"))
-        if not restarted:
-            moved = keys.join(previous_keys, ["original_patient_id", "patient_key", "is_duplicate"], "left_anti")
-            touched.append(moved.select("original_patient_id"))
-            flipped = flags.join(previous_flags, ["lab_id", "patient_id", "is_outlier"], "left_anti")
-            touched.append(flipped.select(F.col("patient_id").alias("original_patient_id")))
+        previous = self._snapshot("fences", self.version)
+        labs = silver.current_messages(self._current("lab_results"), "lab_results")
+        fences = self._write_snapshot("fences", self.version, silver.lab_fences(labs, self.ctx))
+        patients = self.ctx.materialize(silver.silver_patients(self._current("patients"), self.ctx), "patients")
 
         stored = self.gold.current()
         if stored is None:
-            fresh = self._gold_rows(s, None)
+            fresh = self._gold_rows(patients, fences, None)
         else:
-            if restarted:
-                fresh = self._gold_rows(s, None)
+            stored = stored.select(*GOLD_FEATURE_COLUMNS)
+            if previous is None:
+                fresh = self._gold_rows(patients, fences, None)
             else:
-                ids = touched[0]
-                for t in touched[1:]:
-                    ids = ids.unionByName(t)
-                ids = ids.filter(F.col("original_patient_id").isNotNull()).distinct()
-                fresh = self._gold_rows(s, ids)
-            compare = [c for c in GOLD_FEATURE_COLUMNS if c != "feature_generation_date"]
-            old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in compare])
-            same = None
-            for c in compare:
-                cond = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-                same = cond if same is None else same & cond
-            fresh = fresh.join(old, same, "left_anti")
+                touched.append(self._flipped(fences, previous))
+                ids = reduce(DataFrame.unionByName, touched).filter(F.col("original_patient_id").isNotNull()).distinct()
+                ids = self.ctx.materialize(ids, "touched")
+                rekeyed = (
+                    stored.join(ids, "original_patient_id", "left_anti")
+                    .join(patients.select("original_patient_id", F.col("patient_key").alias("_key")), "original_patient_id")
+                    .filter(F.col("_key") != F.col("patient_key"))
+                    .withColumns({"patient_key": F.col("_key"), "feature_generation_date": self.ctx.run_time_col()})
+                )
+                fresh = self._gold_rows(patients, fences, ids).unionByName(rekeyed.select(*GOLD_FEATURE_COLUMNS))
+            compare = F.struct(*[c for c in GOLD_FEATURE_COLUMNS if c != "feature_generation_date"])
+            old = stored.select("original_patient_id", compare.alias("_old"))
+            fresh = fresh.join(old, "original_patient_id", "left").filter(~compare.eqNullSafe(F.col("_old"))).drop("_old")
         metrics = self.gold.merge(fresh.withColumn(VERSION_COL, F.lit(self.version)))
         log.info("gold refresh v%s: %s", self.version, metrics)
         return metrics
