@@ -10,7 +10,7 @@ from carelake.context import RunContext
 from carelake.operators.latest import earliest_per_key, latest_per_key
 from carelake.plans.pipeline import run_pipeline
 from carelake.schemas import FEEDS
-from carelake.sources.csv import csv_sink
+from carelake.sources.csv import csv_scan, csv_sink
 from carelake.sources.feeds import read_feed
 from tests.conftest import feed_dir
 
@@ -48,3 +48,11 @@ def test_rows_without_a_time_lose_but_stay_if_alone(spark):
     )
     assert {r.id: r.v for r in latest_per_key(rows, ["id"], "at").collect()} == {1: None, 2: "alone", None: "x"}
     assert {r.id: r.v for r in earliest_per_key(rows, ["id"], "at").collect()} == {1: "old", 2: "alone", None: "x"}
+
+
+def test_compressed_delivery_reads_back(spark):
+    rows = spark.createDataFrame([(1, 'a, "b"\nc'), (2, None)], "id INT, v STRING")
+    path = RunContext.for_session(spark, "csv-gzip").path("d")
+    csv_sink(rows, path, compression="gzip")
+    assert all(f.endswith(".csv.gz") for f in csv_scan(spark, path, "id INT, v STRING").inputFiles())
+    assert {r.id: r.v for r in csv_scan(spark, path, "id INT, v STRING").collect()} == {1: 'a, "b"\nc', 2: None}
