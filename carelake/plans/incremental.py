@@ -142,7 +142,8 @@ class IncrementalGold:
             if previous is None:
                 fresh = self._gold_rows(patients, fences, None)
             else:
-                touched.append(self._flipped(fences, previous))
+                if self.feeds["lab_results"].versions() is not None:
+                    touched.append(self._flipped(fences, previous))
                 ids = reduce(DataFrame.unionByName, touched).filter(F.col("original_patient_id").isNotNull()).distinct()
                 ids = self.ctx.materialize(ids, "touched")
                 rekeyed = (
