@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from carelake import jobs
 from carelake.context import RunContext
+from carelake.operators import spread
 from carelake.plans import gold
-from carelake.plans.layers import silver_from_feeds
+from carelake.plans.layers import build_silver, silver_from_feeds
 from carelake.plans.silver import silver_lab_results
 from carelake.schemas import FEED_SCHEMAS, GOLD_FEATURES_DDL
 from carelake.sources.csv import export_csv, read_exported_csv
@@ -117,3 +118,14 @@ def test_lab_rows_are_not_gathered_by_test(spark):
     plan = _plan(flagged)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
     assert flagged.count() == 50
+
+
+def test_a_larger_feed_gets_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 20)
+    rows = [(i // 2, i % 9, "Glucose", float(i % 7), "2024-01-01", "1-5", "f", T) for i in range(800)]
+    ctx = RunContext.for_session(spark, "small-tasks")
+    raw = {"lab_results": ctx.materialize(spark.createDataFrame(rows, FEED_SCHEMAS["lab_results"]), "labs")}
+    labs = build_silver(raw, ctx).lab_results
+    shares = [r["count"] for r in labs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400 and max(shares) <= 40, shares
+    assert gold.lab_features(labs).agg(F.sum("num_lab_tests")).first()[0] == 400
