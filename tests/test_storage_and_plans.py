@@ -129,3 +129,12 @@ def test_a_larger_feed_gets_more_tasks(spark, monkeypatch):
     shares = [r["count"] for r in labs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 400 and max(shares) <= 40, shares
     assert gold.lab_features(labs).agg(F.sum("num_lab_tests")).first()[0] == 400
+
+
+def test_mapped_lab_rows_are_stored_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 20)
+    rows = [(i, i % 9, "hgb", float(i % 7), "2024-01-01", "1-5", "f", T) for i in range(800)]
+    spark.createDataFrame(rows, FEED_SCHEMAS["lab_results"]).write.parquet(str(tmp_path / "lab_results.parquet"))
+    features = jobs.lab_test_name_mapping(spark, str(tmp_path))
+    assert len(features.inputFiles()) > 20
+    assert features.agg(F.sum("num_lab_tests")).first()[0] == 800
