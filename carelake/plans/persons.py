@@ -41,9 +41,9 @@ def care_episodes(patients: DataFrame) -> DataFrame:
 
 
 def patient_timeline(
-    patients: DataFrame, diagnoses: DataFrame, labs: DataFrame, medications: DataFrame, materialize: Materialize
+    patients: DataFrame, diagnoses: DataFrame, labs: DataFrame, medications: DataFrame, materialize: Materialize, tasks: int | None = None
 ) -> DataFrame:
-    """Every dated event of a person, numbered in order of time."""
+    """Every dated event of a person, numbered in order of time by ``tasks`` tasks."""
     stays = patients.select("patient_key", "original_patient_id", "admission_date", "discharge_date")
 
     def events(rows: DataFrame, event_type: str, day: str, record: str, detail: str | None = None, value: str | None = None) -> DataFrame:
@@ -54,7 +54,8 @@ def patient_timeline(
         )
 
     def of_stay(rows: DataFrame) -> DataFrame:
-        return rows.join(stays, F.col("patient_id") == F.col("original_patient_id"))
+        # The stays are looked up in a hash table, so the many child rows need no sort.
+        return rows.join(stays.hint("shuffle_hash"), F.col("patient_id") == F.col("original_patient_id"))
 
     drugs = of_stay(medications.select("patient_id", "medication_id", "medication_name", "start_date", "end_date"))
     parts = [
@@ -66,7 +67,7 @@ def patient_timeline(
         events(drugs, "medication_end", "end_date", "medication_id", "medication_name"),
     ]
     place = F.array_position(F.array(*[F.lit(e) for e in EVENT_ORDER]), F.col("event_type"))
-    numbered = number_within(reduce(DataFrame.unionByName, parts), "patient_key", ["event_date", place, "record_id"], "event_no", materialize)
+    numbered = number_within(reduce(DataFrame.unionByName, parts), "patient_key", ["event_date", place, "record_id"], "event_no", materialize, tasks)
     return numbered.select("patient_key", "event_no", "event_date", "event_type", "original_patient_id", "record_id", "detail", "test_value")
 
 

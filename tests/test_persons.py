@@ -110,6 +110,13 @@ def test_numbering_spreads_a_large_key_over_tasks(spark, small_partitions_stay):
         before = (k, no)
 
 
+def test_numbering_uses_as_many_tasks_as_asked(spark):
+    df = spark.range(20_000).select((F.col("id") % 3).alias("k"), "id")
+    numbered = number_within(df, "k", ["id"], "no", RunContext.for_session(spark, "numbering").materialize, tasks=30)
+    assert len(numbered.inputFiles()) > 20
+    assert numbered.filter(F.col("no") != F.floor(F.col("id") / 3) + 1).count() == 0
+
+
 def test_ks_distance(spark):
     rnd = random.Random(4)
     rows = [(g, rnd.choice([None, *range(12)]) if f < 1 else rnd.gauss(f * len(g), 1)) for g in ("base", "a", "bb") for f in (0, 1) for _ in range(150)]
