@@ -71,9 +71,12 @@ def patient_timeline(
     return numbered.select("patient_key", "event_no", "event_date", "event_type", "original_patient_id", "record_id", "detail", "test_value")
 
 
-def drugs_at_lab_reading(patients: DataFrame, labs: DataFrame, medications: DataFrame) -> DataFrame:
-    """One row per lab reading and drug that the person was taking that day."""
-    stays = patients.select(F.col("original_patient_id").alias("patient_id"), "patient_key")
+def drugs_at_lab_reading(patients: DataFrame, labs: DataFrame, medications: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per lab reading and drug that the person was taking that day.
+
+    ``tasks`` sets how many tasks share the readings when their drugs are attached.
+    """
+    stays = patients.select(F.col("original_patient_id").alias("patient_id"), "patient_key").hint("shuffle_hash")
     readings = labs.filter(F.col("test_date").isNotNull()).select("lab_id", "patient_id", "test_name", "test_date", "test_value").join(stays, "patient_id")
     usable = F.col("start_date").isNotNull() & F.col("medication_name").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
     spans = medications.filter(usable).join(stays, "patient_id").groupBy(
@@ -81,6 +84,7 @@ def drugs_at_lab_reading(patients: DataFrame, labs: DataFrame, medications: Data
     ).agg(F.count(F.lit(1)).alias("n"))
     taken = active_on(readings.select("patient_key", "test_date").distinct(), spans, "patient_key", "test_date")
     taken = taken.groupBy("patient_key", "test_date", "medication_name").agg(F.sum("n").alias("n_prescriptions"), F.min("start").alias("since"))
+    readings = readings.repartition(*([tasks] if tasks else []), "patient_key", "test_date")
     return readings.join(taken, ["patient_key", "test_date"], "left").select(
         "lab_id", "patient_key", "test_name", "test_date", "test_value", "medication_name",
         F.coalesce("n_prescriptions", F.lit(0)).cast("long").alias("n_prescriptions"), F.datediff("test_date", "since").alias("days_since_start"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -18,6 +19,7 @@ from carelake.operators.drift import ks_distances
 from carelake.operators.intervals import active_on, merged_intervals, next_after
 from carelake.operators.ordering import number_within
 from carelake.plans.monitoring import LabFenceHistory
+from carelake.plans.persons import drugs_at_lab_reading
 from carelake.plans.silver import current_messages
 from carelake.sources.feeds import read_feed
 from tests.conftest import feed_dir
@@ -117,6 +119,16 @@ def test_numbering_uses_as_many_tasks_as_asked(spark):
     assert numbered.filter(F.col("no") != F.floor(F.col("id") / 3) + 1).count() == 0
 
 
+def test_readings_are_shared_by_as_many_tasks_as_asked(spark):
+    day = F.lit("2024-01-05").cast("date")
+    stays = spark.range(50).select(F.col("id").alias("original_patient_id"), F.col("id").cast("int").alias("patient_key"))
+    labs = spark.range(500).select(F.col("id").alias("lab_id"), (F.col("id") % 50).alias("patient_id"), F.lit("WBC").alias("test_name"), F.date_sub(day, (F.col("id") % 2).cast("int")).alias("test_date"), F.lit(1.0).alias("test_value"))
+    drugs = spark.range(50).select("id", F.col("id").alias("patient_id"), F.lit("ASPIRIN").alias("medication_name"), F.date_sub(day, 2).alias("start_date"), day.alias("end_date"))
+    rows = drugs_at_lab_reading(stays, labs, drugs, tasks=30)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(patient_key#\d+, test_date#\d+, 30\)", plan), plan
+    assert rows.filter("n_prescriptions = 1 AND days_since_start = 2 - lab_id % 2").count() == 500
+
 def test_ks_distance(spark):
     rnd = random.Random(4)
     rows = [(g, rnd.choice([None, *range(12)]) if f < 1 else rnd.gauss(f * len(g), 1)) for g in ("base", "a", "bb") for f in (0, 1) for _ in range(150)]
