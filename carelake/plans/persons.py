@@ -83,9 +83,10 @@ def drugs_at_lab_reading(patients: DataFrame, labs: DataFrame, medications: Data
         "patient_key", "medication_name", F.col("start_date").alias("start"), F.col("end_date").alias("end")
     ).agg(F.count(F.lit(1)).alias("n"))
     taken = active_on(readings.select("patient_key", "test_date").distinct(), spans, "patient_key", "test_date")
-    taken = taken.groupBy("patient_key", "test_date", "medication_name").agg(F.sum("n").alias("n_prescriptions"), F.min("start").alias("since"))
-    readings = readings.repartition(*([tasks] if tasks else []), "patient_key", "test_date")
-    return readings.join(taken, ["patient_key", "test_date"], "left").select(
+    # Both sides are dealt out alike; else Spark would move one to the number of tasks of the other.
+    by_day = lambda rows: rows.repartition(*([tasks] if tasks else []), "patient_key", "test_date")
+    taken = by_day(taken).groupBy("patient_key", "test_date", "medication_name").agg(F.sum("n").alias("n_prescriptions"), F.min("start").alias("since"))
+    return by_day(readings).join(taken, ["patient_key", "test_date"], "left").select(
         "lab_id", "patient_key", "test_name", "test_date", "test_value", "medication_name",
         F.coalesce("n_prescriptions", F.lit(0)).cast("long").alias("n_prescriptions"), F.datediff("test_date", "since").alias("days_since_start"),
     )
