@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.context import RunContext
 from carelake.functions.text import normalize_code
+from carelake.operators import spread
 from carelake.operators.features import conditional_means
 from carelake.operators.identity import connected_components, lowest_lower_match, one_edit_candidates
 from carelake.operators.latest import latest_per_key
@@ -148,3 +149,18 @@ def test_latest_rows_are_shuffled_once_as_they_are(spark):
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "WindowGroupLimit" in plan, plan
     assert {r.k: r.v for r in latest.collect()} == {1: "new", None: "no time"}
+
+
+def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 20)
+    ctx, files = _ctx(spark, "dense-tasks"), {}
+
+    def materialize(df, name):
+        stored = ctx.materialize(df, name)
+        files[name] = len(stored.inputFiles())
+        return stored
+
+    values = spark.range(1000).select(F.format_string("%04d", "id").alias("v"))
+    got = dense_numbering(values, "v", "k", materialize).collect()
+    assert files["sorted"] >= 40
+    assert all(int(r.v) + 1 == r.k for r in got) and len(got) == 1000
