@@ -138,3 +138,24 @@ def test_mapped_lab_rows_are_stored_by_many_tasks(spark, monkeypatch, tmp_path):
     features = jobs.lab_test_name_mapping(spark, str(tmp_path))
     assert len(features.inputFiles()) > 20
     assert features.agg(F.sum("num_lab_tests")).first()[0] == 800
+
+
+def _small_feeds(spark, folder) -> str:
+    """400 patients, each with one row in every other feed."""
+    rows = {
+        "patients": [(i, f"n{i}", "x", "1980-01-01", 40, "F", "2024-01-01", "2024-01-03", 2, i % 2, "f", T) for i in range(400)],
+        "diagnoses": [(i, i, "E11", "d", 1, "f", T) for i in range(400)],
+        "lab_results": [(i, i, "Glucose", 5.0, "2024-01-01", "1-5", "f", T) for i in range(400)],
+        "medications": [(i, i, "Metformin", "1", "1", "2024-01-01", None, "f", T) for i in range(400)],
+    }
+    for name, feed in rows.items():
+        spark.createDataFrame(feed, FEED_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_features_are_joined_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    features = jobs.gold_unique_patient_features(spark, _small_feeds(spark, tmp_path))
+    shares = [r["count"] for r in features.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400 and max(shares) <= 30, shares
+    assert features.filter("num_diagnoses = 1 AND num_lab_tests = 1 AND num_medications = 1").count() == 400
