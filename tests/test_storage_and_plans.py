@@ -159,3 +159,10 @@ def test_features_are_joined_by_many_tasks(spark, monkeypatch, tmp_path):
     shares = [r["count"] for r in features.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 400 and max(shares) <= 30, shares
     assert features.filter("num_diagnoses = 1 AND num_lab_tests = 1 AND num_medications = 1").count() == 400
+
+
+def test_a_refresh_joins_features_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    features = jobs.gold_readmission_features(spark, _small_feeds(spark, tmp_path))
+    assert len(features.inputFiles()) >= 30
+    assert features.filter("num_diagnoses = 1 AND num_lab_tests = 1 AND num_medications = 1").count() == 400
