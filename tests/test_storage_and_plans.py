@@ -161,6 +161,22 @@ def test_features_are_joined_by_many_tasks(spark, monkeypatch, tmp_path):
     assert features.filter("num_diagnoses = 1 AND num_lab_tests = 1 AND num_medications = 1").count() == 400
 
 
+def test_features_are_grouped_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        features = jobs.gold_unique_patient_features(spark, _small_feeds(spark, tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = {os.path.dirname(f) for f in features.inputFiles() if "/features-" in f}
+    assert len(stored) == 3
+    for folder in stored:
+        shares = [r["count"] for r in spark.read.parquet(folder).groupBy(F.input_file_name()).count().collect()]
+        assert sum(shares) == 400 and max(shares) <= 30, shares
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_a_refresh_joins_features_by_many_tasks(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
     features = jobs.gold_readmission_features(spark, _small_feeds(spark, tmp_path))
